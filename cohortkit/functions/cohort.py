@@ -31,7 +31,7 @@ def restrict_subjects(
         cohort = subjects.select(F.col("subject_id").alias(column)).where(F.col(column).isNotNull())
         if empty_means_all and cohort.isEmpty():
             return df
-        return df.join(cohort, on=column, how="left_semi")
+        return df.join(cohort, on=column, how="left_semi").select(*df.columns)
     if isinstance(subjects, int):
         return df.where(F.col(column) == F.lit(subjects).cast("long"))
     ids = sorted({int(s) for s in subjects})
