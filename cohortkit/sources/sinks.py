@@ -31,10 +31,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _recorded(spark: SparkSession, root: str) -> set[str]:
-    manifest = f"{root.rstrip('/')}/{MANIFEST}"
-    if not _exists(spark, manifest):
+    """Extract folder names recorded in the root's manifest (a few lines of text)."""
+    fs, p = _hadoop_fs(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if not fs.exists(p):
         return set()
-    return {row.value.strip() for row in spark.read.text(manifest).collect() if row.value.strip()}
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {line.strip() for line in text.splitlines() if line.strip()}
 
 
 def _record(spark: SparkSession, root: str, name: str) -> None:
@@ -47,7 +54,14 @@ def _record(spark: SparkSession, root: str, name: str) -> None:
     stream.close()
 
 
-def write_extract(df: DataFrame, root: str, name: str, file_format: str = "parquet", **options: str) -> str:
+def write_extract(
+    df: DataFrame,
+    root: str,
+    name: str,
+    file_format: str = "parquet",
+    partition_by: list[str] | None = None,
+    **options: str,
+) -> str:
     """Write ``df`` to ``root/name``, replacing an earlier extract of the same name.
 
     The folder name is recorded in the root's manifest before the first
@@ -59,7 +73,10 @@ def write_extract(df: DataFrame, root: str, name: str, file_format: str = "parqu
     if _exists(spark, path) and name not in _recorded(spark, root):
         raise FileExistsError(f"{path} exists and was not written as an extract; refusing to replace it")
     _record(spark, root, name)
-    df.write.mode("overwrite").format(file_format).options(**options).save(path)
+    writer = df.write.mode("overwrite").format(file_format).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 

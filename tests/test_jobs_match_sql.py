@@ -8,12 +8,20 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import job_sql, jobs
+from cohortkit.plans import job_sql, jobs, maintenance
 from compare import duck, mismatch, spark_rows
 
 NAMES = sorted(name[: -len("_SQL")].lower() for name in dir(job_sql) if name.endswith("_SQL"))
 
 
+def job(name: str):
+    """The job function for a query name."""
+    for module, attr in ((jobs, name), (maintenance, name + "_job"), (maintenance, name)):
+        if hasattr(module, attr):
+            return getattr(module, attr)
+    raise LookupError(name)
+
+
 @pytest.fixture(scope="module")
 def duck_sf001(sf001):
     return duck(sf001)
@@ -26,14 +34,14 @@ def duck_odd(odd):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf001, duck_sf001, name):
-    result = spark_rows(getattr(jobs, name)(spark, sf001))
+    result = spark_rows(job(name)(spark, sf001))
     expected = duck_sf001.execute(getattr(job_sql, name.upper() + "_SQL")).fetchall()
     assert not mismatch(result, expected), mismatch(result, expected)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
-    result = spark_rows(getattr(jobs, name)(spark, odd))
+    result = spark_rows(job(name)(spark, odd))
     expected = duck_odd.execute(getattr(job_sql, name.upper() + "_SQL")).fetchall()
     assert not mismatch(result, expected), mismatch(result, expected)
 
