@@ -72,9 +72,36 @@ def gap_episodes(
     Episodes of 0.00 hours are dropped unless ``drop_zero`` is false.
     """
     keys = list(keys)
-    gap_us = _gap_micros(gap_hours)
     rows = events.select(*keys, time_col).where(F.col(time_col).isNotNull())
-    buckets = _bucket_summaries(rows, keys, time_col, gap_us, count_rows=count_col is not None)
+    buckets = bucket_summaries(rows, keys, time_col, gap_hours, count_rows=count_col is not None)
+    return episodes_from_buckets(buckets, keys, gap_hours, start_col, end_col, hours_col, count_col, drop_zero)
+
+
+def bucket_summaries(
+    events: DataFrame, keys: Sequence[str], time_col: str, gap_hours: float = 14.0, count_rows: bool = False
+) -> DataFrame:
+    """One row per key and time bucket: ``_bucket``, ``_first``, ``_last`` (and ``_rows``).
+
+    Summaries of the same bucket merge by min, max (and sum), so summaries of
+    separate batches of events can be combined in any order, and merging a
+    batch twice changes nothing when rows are not counted.
+    """
+    return _bucket_summaries(events, list(keys), time_col, _gap_micros(gap_hours), count_rows)
+
+
+def episodes_from_buckets(
+    buckets: DataFrame,
+    keys: Sequence[str],
+    gap_hours: float = 14.0,
+    start_col: str = "episode_start",
+    end_col: str = "episode_end",
+    hours_col: str = "episode_hours",
+    count_col: str | None = None,
+    drop_zero: bool = True,
+) -> DataFrame:
+    """Gap episodes from bucket summaries (see ``bucket_summaries``)."""
+    keys = list(keys)
+    gap_us = _gap_micros(gap_hours)
     w = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last").over(w)
     opens = (prev_last.isNull() | (micros_between(prev_last, F.col("_first")) > gap_us)).cast("int")
