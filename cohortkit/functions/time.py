@@ -39,6 +39,8 @@ def hours_rounded(start: Column | str, end: Column | str) -> Column:
     formed (an 18-second span gives 0.01, 17 seconds give 0.00).
     """
     us = micros_between(start, end)
+    # floor((us + 0.005 h) / 0.01 h): half up for positive spans, half toward
+    # +infinity for negative ones.
     hundredths = F.floor((us + F.lit(MICROS_PER_HOUR // 200)) / F.lit(MICROS_PER_HOUR // 100))
     return (hundredths.cast("long") / F.lit(100.0)).cast("double")
 

@@ -146,3 +146,24 @@ def vital_sign_quantiles_approx(
     return stats.join(items, "itemid").select(
         "itemid", "vital_type", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
     )
+
+
+def vital_sign_unit_variants(chartevents: DataFrame, icustays: DataFrame, d_items: DataFrame) -> DataFrame:
+    """Per vital-sign item and unit spelling as stored: rows, values and value range.
+
+    Shows where one item is charted under several unit spellings (such as
+    ``BPM`` and ``bpm``) before values are compared across stays.  A NULL
+    unit forms its own group.
+    """
+    items = vital_items(d_items)
+    cols = ["stay_id", "itemid", "valuenum", "valueuom"]
+    events = _known_vital_events(chartevents, icustays, items.select("itemid"), None, cols)
+    stats = events.groupBy("itemid", "valueuom").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("valuenum").alias("n_values"),
+        F.min("valuenum").alias("min_value"),
+        F.max("valuenum").alias("max_value"),
+    )
+    return stats.join(items, "itemid").select(
+        "itemid", "vital_type", "valueuom", "n_rows", "n_values", "min_value", "max_value"
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import charting, demographics, diagnoses, mortality, ventilation
+from cohortkit.operators import charting, demographics, diagnoses, mortality, stays, ventilation
 from cohortkit.operators.episodes import gap_episodes
 from cohortkit.plans import reports
 from cohortkit.session import run_folder
@@ -203,6 +203,15 @@ def vital_sign_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return charting.vital_sign_quantiles_approx(t.chartevents, t.icustays, t.d_items)
 
 
+def vital_sign_unit_variants(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return charting.vital_sign_unit_variants(t.chartevents, t.icustays, t.d_items)
+
+
+def icu_readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.icu_readmissions(tables(spark, folder).icustays, 30)
+
+
 def diagnosis_cohort_vitals(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     stays = _stays_by_diagnosis(t, KIDNEY, ordered=False)
