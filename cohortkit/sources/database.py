@@ -3,8 +3,11 @@
 Large tables are read in parallel slices by ``subject_id`` ranges: Spark
 issues one query per slice, the first slice also takes NULL ids and the end
 slices are open-ended, so every row is read exactly once whatever the id
-range.  The bounds come from one small MIN/MAX query.  Dictionaries are read
-whole.  Time stamps are read as zone-less values and text is kept as stored.
+range.  A patient holding more than one slice's share of the rows is read in
+slices of its own, cut by a second column, so no query reads it whole.  The
+bounds and the heavy patients come from small aggregate queries run in the
+database.  Dictionaries are read whole.  Time stamps are read as zone-less
+values and text is kept as stored.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortkit.sources.schemas import CLINICAL_SCHEMAS
 from cohortkit.sources.sinks import write_extract
@@ -53,40 +55,105 @@ def read_whole(spark: SparkSession, url: str, name: str, properties: Mapping[str
     return check_schema(df, CLINICAL_SCHEMAS[name], name)
 
 
+def _scalar_rows(spark: SparkSession, url: str, query: str, opts: Mapping[str, str]) -> list:
+    """Rows of a small aggregate query run inside the database."""
+    plain = {k: v for k, v in opts.items() if k != "customSchema"}
+    return spark.read.format("jdbc").options(**plain).option("url", url).option("query", query).load().collect()
+
+
+def _ranges(column: str, lo: int, hi: int, pieces: int) -> list[str]:
+    """Disjoint conditions covering every value of ``column`` once, NULL included."""
+    col = _quote(column)
+    pieces = max(1, min(pieces, hi - lo + 1))
+    step = (hi - lo + 1) / pieces
+    cuts = [lo + int(round(i * step)) for i in range(1, pieces)]
+    conds = []
+    for i in range(pieces):
+        parts = []
+        if i > 0:
+            parts.append(f"{col} >= {cuts[i - 1]}")
+        if i < pieces - 1:
+            parts.append(f"{col} < {cuts[i]}")
+        cond = " AND ".join(parts) if parts else f"{col} IS NOT NULL"
+        if i == 0:
+            cond = f"({cond} OR {col} IS NULL)"
+        conds.append(cond)
+    return conds
+
+
+def slice_predicates(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    num_slices: int,
+    column: str = "subject_id",
+    split_column: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> list[str]:
+    """WHERE conditions that cover every row of ``name`` exactly once, in balanced slices.
+
+    Ids are cut into ``num_slices`` ranges.  A "hot" id holding more than one
+    slice's share of the rows is taken out of the ranges and read in several
+    slices of its own, cut by ranges of ``split_column``, so no single query
+    (and no single task) reads it whole.  Bounds and hot ids come from small
+    aggregate queries run inside the database.
+    """
+    opts = _options(properties, name)
+    col = _quote(column)
+    lo, hi, total = _scalar_rows(
+        spark, url, f"SELECT MIN({col}) AS lo, MAX({col}) AS hi, COUNT(*) AS n FROM {name}", opts
+    )[0]
+    if lo is None:
+        return [f"{col} IS NULL OR {col} IS NOT NULL"]
+    share = max(1, int(total) // max(1, num_slices))
+    hot = []
+    if split_column is not None:
+        hot = _scalar_rows(
+            spark, url,
+            f"SELECT {col} AS k, COUNT(*) AS n FROM {name} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING COUNT(*) > {share}",
+            opts,
+        )
+    conds = _ranges(column, int(lo), int(hi), num_slices)
+    if hot:
+        excluded = ", ".join(str(int(r[0])) for r in hot)
+        conds = [f"({c}) AND ({col} IS NULL OR {col} NOT IN ({excluded}))" for c in conds]
+        split = _quote(split_column)
+        for key, count in ((int(r[0]), int(r[1])) for r in hot):
+            s_lo, s_hi = _scalar_rows(
+                spark, url, f"SELECT MIN({split}) AS lo, MAX({split}) AS hi FROM {name} WHERE {col} = {key}", opts
+            )[0]
+            if s_lo is None:
+                conds.append(f"{col} = {key}")
+                continue
+            pieces = -(-count // share)
+            conds += [f"{col} = {key} AND {c}" for c in _ranges(split_column, int(s_lo), int(s_hi), pieces)]
+    return conds
+
+
 def read_sliced(
     spark: SparkSession,
     url: str,
     name: str,
     num_slices: int,
     column: str = "subject_id",
+    split_column: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One table read as ``num_slices`` parallel range queries on ``column``."""
+    """One table read as parallel queries, one per slice from ``slice_predicates``."""
     columns = _select_list(name)
     opts = _options(properties, name)
-    bounds = (
-        spark.read.format("jdbc")
-        .options(**{k: v for k, v in opts.items() if k != "customSchema"})
-        .option("url", url)
-        .option("query", f"SELECT MIN({_quote(column)}) AS lo, MAX({_quote(column)}) AS hi FROM {name}")
-        .load()
-        .collect()[0]
+    predicates = slice_predicates(spark, url, name, num_slices, column, split_column, properties)
+    df = spark.read.options(**opts).jdbc(
+        url, f"(SELECT {columns} FROM {name}) t", predicates=predicates, properties=dict(properties or {})
     )
-    reader = spark.read.format("jdbc").options(**opts).option("url", url)
-    reader = reader.option("dbtable", f"(SELECT {columns} FROM {name}) t")
-    if bounds[0] is None or bounds[0] == bounds[1]:
-        df = reader.load()
-    else:
-        df = (
-            reader.option("partitionColumn", column)
-            .option("lowerBound", str(int(bounds[0])))
-            .option("upperBound", str(int(bounds[1]) + 1))
-            .option("numPartitions", str(num_slices))
-            .load()
-        )
     return check_schema(df, CLINICAL_SCHEMAS[name], name)
 
 
+# Column used to split the rows of one very large patient into further slices.
+SPLIT_COLUMNS = {"chartevents": "itemid", "diagnoses_icd": "hadm_id", "admissions": "hadm_id", "icustays": "stay_id"}
+
+
 def database_tables(
     spark: SparkSession, url: str, num_slices: int = 8, properties: Mapping[str, str] | None = None
 ) -> ClinicalTables:
@@ -94,7 +161,7 @@ def database_tables(
 
     def load(name: str) -> DataFrame:
         if name in SLICED_TABLES:
-            return read_sliced(spark, url, name, num_slices, properties=properties)
+            return read_sliced(spark, url, name, num_slices, split_column=SPLIT_COLUMNS.get(name), properties=properties)
         return read_whole(spark, url, name, properties)
 
     return ClinicalTables(spark, load)
@@ -111,6 +178,3 @@ def copy_tables(
     tables = database_tables(spark, url, num_slices, properties)
     return {name: write_extract(tables.table(name), output_root, name) for name in ClinicalTables.NAMES}
 
-
-def row_count(df: DataFrame) -> int:
-    return df.groupBy().agg(F.count(F.lit(1))).collect()[0][0]
