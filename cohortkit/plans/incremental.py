@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.diagnoses import sepsis_cohort
-from cohortkit.sources.sinks import _hadoop_fs, write_extract
+from cohortkit.sources.sinks import complete_versions, write_extract
 from cohortkit.sources.tables import check_schema
 from cohortkit.sources.schemas import DIAGNOSES_ICD
 
@@ -40,16 +40,7 @@ class CohortStore:
     # -- folders ------------------------------------------------------------
 
     def _versions(self, kind: str) -> list[int]:
-        fs, path = _hadoop_fs(self.spark, f"{self.root}/{kind}")
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        return complete_versions(self.spark, f"{self.root}/{kind}")
 
     def _read(self, kind: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{kind}/v{version:06d}")

@@ -343,8 +343,8 @@ def load_clinical_tables(spark: SparkSession, folder: str) -> DataFrame:
     return t.row_counts()
 
 
-# Example caller query for the SQL job: the ten most common diagnosis titles
-# among ICU admissions, with a bound parameter.
+# Example caller query for the SQL job: ICU stays per diagnosis title, for
+# titles matching a bound LIKE pattern.
 EXAMPLE_SQL = """
 SELECT d.long_title, COUNT(DISTINCT i.stay_id) AS n_stays
 FROM icustays i
@@ -355,7 +355,11 @@ GROUP BY d.long_title
 """
 
 
-def adhoc_sql(spark: SparkSession, folder: str, query: str = EXAMPLE_SQL, args: dict | None = None) -> DataFrame:
+EXAMPLE_ARGS = {"pattern": "%"}
+
+
+def adhoc_sql(
+    spark: SparkSession, folder: str, query: str = EXAMPLE_SQL, args: dict | None = EXAMPLE_ARGS
+) -> DataFrame:
     """Run caller SQL over the seven registered tables; values bind as named parameters."""
-    t = tables(spark, folder)
-    return t.sql(query, args if args is not None else ({"pattern": "%"} if query is EXAMPLE_SQL else None))
+    return tables(spark, folder).sql(query, args)

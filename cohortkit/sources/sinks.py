@@ -19,20 +19,21 @@ from pyspark.sql import types as T
 MANIFEST = "_cohortkit_extracts"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def _recorded(spark: SparkSession, root: str) -> set[str]:
     """Extract folder names recorded in the root's manifest (a few lines of text)."""
-    fs, p = _hadoop_fs(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    fs, p = hadoop_fs(spark, f"{root.rstrip('/')}/{MANIFEST}")
     if not fs.exists(p):
         return set()
     jvm = spark.sparkContext._jvm
@@ -48,7 +49,7 @@ def _record(spark: SparkSession, root: str, name: str) -> None:
     names = _recorded(spark, root)
     if name in names:
         return
-    fs, p = _hadoop_fs(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    fs, p = hadoop_fs(spark, f"{root.rstrip('/')}/{MANIFEST}")
     stream = fs.create(p, True)
     stream.write(bytearray("\n".join(sorted(names | {name})) + "\n", "utf-8"))
     stream.close()
@@ -80,6 +81,19 @@ def write_extract(
     return path
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the completely written version folders ``v<number>`` below ``folder``."""
+    fs, path = hadoop_fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[1:]))
+    return sorted(found)
+
+
 def json_lists(df: DataFrame) -> DataFrame:
     """Encode every array column as compact JSON array text (for CSV, which has no lists)."""
     cols = []

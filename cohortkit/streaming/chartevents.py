@@ -30,7 +30,7 @@ from cohortkit.operators.charting import VITAL_COLUMNS, vital_items
 from cohortkit.operators.episodes import bucket_summaries, episodes_from_buckets
 from cohortkit.operators.ventilation import EPISODE_COLUMNS, STAY_KEY
 from cohortkit.sources.schemas import CHARTEVENTS
-from cohortkit.sources.sinks import _hadoop_fs, write_extract
+from cohortkit.sources.sinks import complete_versions, write_extract
 
 ROW_COLUMNS = CHARTEVENTS.fieldNames()
 
@@ -107,15 +107,7 @@ class EpisodeStream:
         self.items = d_items.where(ilike("label", label_pattern)).select("itemid")
 
     def _complete(self, kind: str) -> list[int]:
-        fs, path = _hadoop_fs(self.spark, f"{self.root}/{kind}")
-        if not fs.exists(path):
-            return []
-        versions = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[1:]))
-        return sorted(versions)
+        return complete_versions(self.spark, f"{self.root}/{kind}")
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/v{version:09d}"
