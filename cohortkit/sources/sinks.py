@@ -94,6 +94,30 @@ def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(found)
 
 
+EXTRACT_PROPERTY = "cohortkit.extract"
+
+
+def write_table(df: DataFrame, name: str, replace: bool = False, partition_by: list[str] | None = None) -> str:
+    """Save ``df`` as a catalog table; with ``replace``, replace an earlier extract table.
+
+    Only tables carrying the library's table property are replaced, so a
+    table of the same name made by someone else is never dropped.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        owned = any(
+            row[0] == EXTRACT_PROPERTY for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        )
+        if not (replace and owned):
+            raise FileExistsError(f"table {name} exists" + ("" if owned else " and was not written as an extract"))
+    writer = df.write.mode("overwrite" if replace else "errorifexists").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{EXTRACT_PROPERTY}' = 'true')")
+    return name
+
+
 def json_lists(df: DataFrame) -> DataFrame:
     """Encode every array column as compact JSON array text (for CSV, which has no lists)."""
     cols = []
@@ -118,4 +142,4 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["write_extract", "write_csv", "json_lists", "local_path", "MANIFEST"]
+__all__ = ["write_extract", "write_table", "write_csv", "json_lists", "local_path", "complete_versions", "MANIFEST"]

@@ -126,6 +126,19 @@ class ClinicalTables:
 
         return cls(spark, load)
 
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        num_slices: int = 8,
+        properties: Mapping[str, str] | None = None,
+    ) -> ClinicalTables:
+        """Tables in a relational database, large ones read in parallel slices by patient."""
+        from cohortkit.sources.database import database_tables
+
+        return database_tables(spark, url, num_slices, properties)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> ClinicalTables:
         """Tables given as DataFrames (for instance, rows built in a notebook)."""

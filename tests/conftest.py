@@ -30,6 +30,7 @@ def spark():
         conf={
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="cohortkit-tests-"),
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cohortkit-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
