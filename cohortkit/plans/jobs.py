@@ -50,35 +50,42 @@ def _icu_subjects(t: ClinicalTables) -> DataFrame:
 
 
 def admission_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Age at every admission (anchor age adjusted by calendar year), written as an extract."""
     t = tables(spark, folder)
     out = demographics.admission_ages(t.patients, t.admissions, ordered=False)
     return _write_and_read(spark, out, "admission_ages", "subject_id", "admittime")
 
 
 def admission_ages_icu_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission ages of every patient who has an ICU stay, over all their admissions."""
     t = tables(spark, folder)
     return demographics.admission_ages(t.patients, t.admissions, subjects=_icu_subjects(t), empty_means_all=True)
 
 
 def admission_race(spark: SparkSession, folder: str) -> DataFrame:
+    """Race recorded on every admission, as stored."""
     return demographics.admission_race(tables(spark, folder).admissions)
 
 
 def admission_race_icu_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Race per admission for every patient who has an ICU stay."""
     t = tables(spark, folder)
     return demographics.admission_race(t.admissions, subjects=_icu_subjects(t), empty_means_all=True)
 
 
 def patient_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender of every patient, as stored."""
     return demographics.patient_gender(tables(spark, folder).patients)
 
 
 def patient_gender_icu_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender of every patient who has an ICU stay."""
     t = tables(spark, folder)
     return demographics.patient_gender(t.patients, subjects=_icu_subjects(t), empty_means_all=True)
 
 
 def sepsis_admission_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission ages of the sepsis cohort's patients, over all their admissions."""
     t = tables(spark, folder)
     cohort = diagnoses.sepsis_cohort(t.icustays, t.diagnoses_icd, t.d_icd_diagnoses, ordered=False)
     return demographics.admission_ages(
@@ -96,19 +103,23 @@ def _stays_by_diagnosis(t: ClinicalTables, term: str, ordered: bool = True) -> D
 
 
 def stays_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays with demographics, once per 'kidney' diagnosis of their admission; written as an extract."""
     out = _stays_by_diagnosis(tables(spark, folder), KIDNEY, ordered=False)
     return _write_and_read(spark, out, "stays_by_diagnosis", "subject_id", "intime")
 
 
 def stays_by_diagnosis_wildcard(spark: SparkSession, folder: str) -> DataFrame:
+    """The diagnosis search with a wildcard term, 'sep_is' ('_' matches one character)."""
     return _stays_by_diagnosis(tables(spark, folder), "sep_is")
 
 
 def stays_by_diagnosis_any(spark: SparkSession, folder: str) -> DataFrame:
+    """The diagnosis search with the empty term: every stay times every titled diagnosis."""
     return _stays_by_diagnosis(tables(spark, folder), "")
 
 
 def diagnosis_codes_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary codes whose title contains 'kidney', for picking a cohort's codes."""
     return diagnoses.diagnosis_codes_by_term(tables(spark, folder).d_icd_diagnoses, KIDNEY)
 
 
@@ -117,19 +128,23 @@ def _sepsis(t: ClinicalTables, ordered: bool = True, **kwargs) -> DataFrame:
 
 
 def sepsis_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The sepsis ICU cohort with its diagnosis sets, written as an extract."""
     out = _sepsis(tables(spark, folder), ordered=False)
     return _write_and_read(spark, out, "sepsis_cohort", "subject_id", "hadm_id")
 
 
 def sepsis_cohort_required(spark: SparkSession, folder: str) -> DataFrame:
+    """The sepsis cohort limited to stays with a 'kidney' diagnosis, lists trimmed to it."""
     return _sepsis(tables(spark, folder), required_term=KIDNEY)
 
 
 def sepsis_cohort_keep_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The stays of the 'kidney' sepsis cohort with their full diagnosis lists."""
     return _sepsis(tables(spark, folder), required_term=KIDNEY, keep_all_diagnoses=True)
 
 
 def sepsis_cohort_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """The sepsis cohort of the patient with the most chart events."""
     t = tables(spark, folder)
     subject = charting.busiest_subject(t.chartevents)
     if subject is None:
@@ -138,26 +153,31 @@ def sepsis_cohort_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sepsis_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every admission with a sepsis diagnosis and its number of distinct sepsis codes."""
     t = tables(spark, folder)
     return diagnoses.sepsis_admissions(t.diagnoses_icd, t.d_icd_diagnoses)
 
 
 def admission_diagnosis_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per admission: the number and sorted sets of its titled codes, versions and titles."""
     t = tables(spark, folder)
     return diagnoses.admission_diagnosis_sets(t.diagnoses_icd, t.d_icd_diagnoses)
 
 
 def patients_per_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dictionary diagnosis: exact numbers of distinct patients and admissions."""
     t = tables(spark, folder)
     return diagnoses.patients_per_diagnosis(t.diagnoses_icd, t.d_icd_diagnoses)
 
 
 def distinct_patients_by_title_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dictionary diagnosis: approximate distinct patients (exact when few)."""
     t = tables(spark, folder)
     return diagnoses.distinct_patients_by_title_approx(t.diagnoses_icd, t.d_icd_diagnoses)
 
 
 def cohort_sizes_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, stays and patients found by the diagnosis search for several terms in one pass."""
     t = tables(spark, folder)
     return diagnoses.cohort_sizes_by_term(
         spark, t.icustays, t.admissions, t.diagnoses_icd, t.d_icd_diagnoses, COHORT_SIZE_TERMS
@@ -172,15 +192,18 @@ def _vitals(t: ClinicalTables, ordered: bool = True, **kwargs) -> DataFrame:
 
 
 def vital_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """Vital-sign observations of known ICU stays, uncleaned, written as an extract."""
     out = _vitals(tables(spark, folder), ordered=False)
     return _write_and_read(spark, out, "vital_signs", "subject_id", "charttime")
 
 
 def vital_signs_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Vital-sign observations of items whose label contains 'heart'."""
     return _vitals(tables(spark, folder), label_term="heart")
 
 
 def vital_signs_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """Vital-sign observations of the patient with the most chart events."""
     t = tables(spark, folder)
     subject = charting.busiest_subject(t.chartevents)
     if subject is None:
@@ -189,30 +212,36 @@ def vital_signs_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vital_sign_stay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stay and vital-sign item: rows, values, min, max and mean."""
     t = tables(spark, folder)
     return charting.vital_sign_stay_summary(t.chartevents, t.icustays, t.d_items)
 
 
 def first_vitals_per_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """First charted value of each vital-sign item in each stay."""
     t = tables(spark, folder)
     return charting.first_vitals_per_stay(t.chartevents, t.icustays, t.d_items)
 
 
 def vital_sign_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile per vital-sign item."""
     t = tables(spark, folder)
     return charting.vital_sign_quantiles_approx(t.chartevents, t.icustays, t.d_items)
 
 
 def vital_sign_unit_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vital-sign item and unit spelling: rows, values and value range."""
     t = tables(spark, folder)
     return charting.vital_sign_unit_variants(t.chartevents, t.icustays, t.d_items)
 
 
 def icu_readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays followed by the patient's next ICU stay within 30 days of discharge."""
     return stays.icu_readmissions(tables(spark, folder).icustays, 30)
 
 
 def diagnosis_cohort_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Vital signs of the stays found by the 'kidney' diagnosis search, each once."""
     t = tables(spark, folder)
     stays = _stays_by_diagnosis(t, KIDNEY, ordered=False)
     return reports.cohort_vitals(stays, _vitals(t, ordered=False))
@@ -226,19 +255,23 @@ def _episodes(t: ClinicalTables, rule: str, ordered: bool = True, **kwargs) -> D
 
 
 def ventilation_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ventilation episodes under the shifted boundary rule, written as an extract."""
     out = _episodes(tables(spark, folder), "shifted", ordered=False)
     return _write_and_read(spark, out, "ventilation_episodes", "subject_id", "ventilation_start")
 
 
 def ventilation_episodes_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Ventilation episodes under the documented 14-hour gap rule."""
     return _episodes(tables(spark, folder), "gap")
 
 
 def ventilation_episodes_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-rule ventilation episodes of items whose label starts with 'ventilator'."""
     return _episodes(tables(spark, folder), "gap", label_pattern="ventilator%")
 
 
 def ventilation_episodes_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """Shifted-rule ventilation episodes of the patient with the most chart events."""
     t = tables(spark, folder)
     subject = charting.busiest_subject(t.chartevents)
     if subject is None:
@@ -247,11 +280,13 @@ def ventilation_episodes_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ventilation_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stay: episodes and hours under both rules, side by side."""
     t = tables(spark, folder)
     return ventilation.ventilation_mode_comparison(t.chartevents, t.d_items)
 
 
 def ventilation_hours_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-rule ventilation episodes summarised per first care unit."""
     t = tables(spark, folder)
     return ventilation.ventilation_hours_by_careunit(_episodes(t, "gap", ordered=False), t.icustays)
 
@@ -271,19 +306,23 @@ def _mortality(t: ClinicalTables, ordered: bool = True, **kwargs) -> DataFrame:
 
 
 def icu_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays with a recorded death, days to death and a label, written as an extract."""
     out = _mortality(tables(spark, folder), ordered=False)
     return _write_and_read(spark, out, "icu_mortality", "mortality_days")
 
 
 def icu_mortality_30d(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays whose patient died within 30 days of ICU entry."""
     return _mortality(tables(spark, folder), limit_days=30)
 
 
 def icu_mortality_0d(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays whose patient died before a full day after ICU entry (limit 0)."""
     return _mortality(tables(spark, folder), limit_days=0)
 
 
 def icu_mortality_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU mortality rows of the patient with the most chart events."""
     t = tables(spark, folder)
     subject = charting.busiest_subject(t.chartevents)
     if subject is None:
@@ -292,11 +331,13 @@ def icu_mortality_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mortality_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays with a recorded death, patients, and deaths within 30 days, per gender."""
     t = tables(spark, folder)
     return mortality.mortality_by_gender(_mortality(t, ordered=False), t.patients, 30)
 
 
 def mortality_counts_by_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays and patients with death within 0, 7, 30, 90 and 365 days, in one pass."""
     t = tables(spark, folder)
     return mortality.mortality_counts_by_limit(_mortality(t, ordered=False), list(MORTALITY_LIMITS))
 
@@ -305,16 +346,19 @@ def mortality_counts_by_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sepsis_cohort_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """The sepsis cohort as an analysis table with unit, timing, demographics and death flag."""
     t = tables(spark, folder)
     return reports.sepsis_cohort_demographics(_sepsis(t, ordered=False), t.icustays, t.patients, t.admissions)
 
 
 def sepsis_cohort_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sepsis cohort stay with whether a death is recorded and days to death."""
     t = tables(spark, folder)
     return reports.sepsis_cohort_mortality(_sepsis(t, ordered=False), _mortality(t, ordered=False))
 
 
 def sepsis_mortality_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first care unit: sepsis stays, deaths and deaths within 30 days."""
     t = tables(spark, folder)
     return reports.sepsis_mortality_by_careunit(
         _sepsis(t, ordered=False), t.icustays, _mortality(t, ordered=False), _mortality(t, ordered=False, limit_days=30)
@@ -322,11 +366,13 @@ def sepsis_mortality_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sepsis_ventilation_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sepsis cohort stay with its gap-rule ventilation episodes and hours."""
     t = tables(spark, folder)
     return reports.sepsis_ventilation_hours(_sepsis(t, ordered=False), _episodes(t, "gap", ordered=False))
 
 
 def ventilated_stay_mortality(spark: SparkSession, folder: str) -> DataFrame:
+    """Known ventilated stays: episodes, hours and death within 30 days."""
     t = tables(spark, folder)
     return reports.ventilated_stay_mortality(
         _episodes(t, "gap", ordered=False), t.icustays, _mortality(t, ordered=False, limit_days=30)

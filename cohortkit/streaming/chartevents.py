@@ -47,7 +47,7 @@ def vital_signs_of_stream(events: DataFrame, icustays: DataFrame, d_items: DataF
     """Vital-sign observations of known stays, from a stream of chart events."""
     stays = icustays.select("stay_id").distinct()
     return (
-        events.join(F.broadcast(vital_items(d_items)), "itemid")
+        events.join(vital_items(d_items), "itemid")
         .join(stays, "stay_id")
         .select(*VITAL_COLUMNS)
     )
@@ -130,7 +130,7 @@ class EpisodeStream:
         version = batch_id + 1
         if version in self._complete("episodes"):
             return
-        events = batch.join(F.broadcast(self.items), "itemid").select(*STAY_KEY, "charttime")
+        events = batch.join(self.items, "itemid").select(*STAY_KEY, "charttime")
         fresh = bucket_summaries(events, STAY_KEY, "charttime", self.gap_hours)
         earlier = [v for v in self._complete("buckets") if v < version]
         if earlier:
