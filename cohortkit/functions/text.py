@@ -8,8 +8,6 @@ spliced into SQL text, so quotes in a term are harmless.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,17 +21,29 @@ VENTILATION_LABEL_PATTERN = "vent%"
 # Item category pattern that marks a vital-sign item.
 VITAL_SIGNS_CATEGORY_PATTERN = "%vital signs%"
 
-_STRAY_ESCAPE = re.compile(r"\\(?=[^%_\\])")
-
-
 def clean_pattern(pattern: str) -> str:
-    """Drop a backslash that escapes an ordinary character.
+    """Normalise backslash escapes so that Spark accepts the pattern.
 
-    A backslash escapes ``%``, ``_`` or another backslash.  Before any other
-    character it means nothing, and Spark rejects such a pattern, so it is
-    removed.
+    A backslash escapes ``%``, ``_`` or another backslash, which then match
+    literally.  Before any other character it means nothing and is dropped
+    (Spark would reject it); a trailing lone backslash matches a backslash.
     """
-    return _STRAY_ESCAPE.sub("", pattern)
+    out = []
+    i = 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch != "\\":
+            out.append(ch)
+            i += 1
+        elif i + 1 < len(pattern) and pattern[i + 1] in "%_\\":
+            out.append(pattern[i : i + 2])
+            i += 2
+        elif i + 1 < len(pattern):
+            i += 1
+        else:
+            out.append("\\\\")
+            i += 1
+    return "".join(out)
 
 
 def contains_pattern(term: str | None) -> str:
