@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.text import VENTILATION_LABEL_PATTERN, ilike
 from cohortkit.operators.episodes import gap_episodes, shifted_episodes
+from cohortkit.session import run_folder
 
 EPISODE_COLUMNS = ["subject_id", "hadm_id", "stay_id", "ventilation_start", "ventilation_end", "ventilation_hours"]
 STAY_KEY = ["subject_id", "hadm_id", "stay_id"]
@@ -35,6 +36,36 @@ def ventilation_events(
     return events.join(items, "itemid").select("subject_id", "hadm_id", "stay_id", "charttime")
 
 
+def materialize(events: DataFrame) -> DataFrame:
+    """Write ``events`` once as Parquet below the shared work folder and read them from there.
+
+    Used when one job reads the ventilation events several times: the events
+    are a small share of all chart events, so writing them once is cheaper
+    than scanning chart events again, and it also cuts the lineage.
+    """
+    spark = events.sparkSession
+    path = run_folder(spark, "ventilation-events")
+    events.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def episodes_of_events(
+    events: DataFrame, rule: str = "shifted", gap_hours: float = 14.0, ordered: bool = True
+) -> DataFrame:
+    """Episodes of ventilation events (subject_id, hadm_id, stay_id, charttime) under ``rule``."""
+    names = dict(start_col="ventilation_start", end_col="ventilation_end", hours_col="ventilation_hours")
+    if rule == "gap":
+        out = gap_episodes(events, STAY_KEY, "charttime", gap_hours, **names)
+    elif rule == "shifted":
+        out = shifted_episodes(events, ["subject_id", "stay_id"], STAY_KEY, "charttime", gap_hours, **names)
+    else:
+        raise ValueError(f"unknown episode rule {rule!r}; use 'gap' or 'shifted'")
+    out = out.select(*EPISODE_COLUMNS)
+    if ordered:
+        out = out.orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start"))
+    return out
+
+
 def ventilation_episodes(
     chartevents: DataFrame,
     d_items: DataFrame,
@@ -43,6 +74,7 @@ def ventilation_episodes(
     gap_hours: float = 14.0,
     label_pattern: str = VENTILATION_LABEL_PATTERN,
     ordered: bool = True,
+    materialize_events: bool = False,
 ) -> DataFrame:
     """Ventilation episodes with start, end and hours (rounded half up to 0.01).
 
@@ -51,19 +83,15 @@ def ventilation_episodes(
     ``rule="shifted"``: boundaries found per (subject_id, stay_id), episodes per
     (subject_id, hadm_id, stay_id, group).  Under both rules, episodes of
     0.00 hours are dropped, and repeated rows and row order change nothing.
+
+    The shifted rule reads the events twice (for the run boundaries and for
+    the groups); ``materialize_events=True`` writes them once to the
+    checkpoint folder first instead of scanning chart events twice.
     """
     events = ventilation_events(chartevents, d_items, subject_id, label_pattern)
-    names = dict(start_col="ventilation_start", end_col="ventilation_end", hours_col="ventilation_hours")
-    if rule == "gap":
-        out = gap_episodes(events, STAY_KEY, "charttime", gap_hours, **names)
-    elif rule == "shifted":
-        out = shifted_episodes(events, ["subject_id", "stay_id"], STAY_KEY, "charttime", gap_hours, **names)
-    else:
-        raise ValueError(f"unknown episode rule {rule!r}; use 'gap' or 'shifted'")
-    out = out.select(*EPISODE_COLUMNS)
-    if ordered:
-        out = out.orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start"))
-    return out
+    if materialize_events:
+        events = materialize(events)
+    return episodes_of_events(events, rule, gap_hours, ordered)
 
 
 def episode_totals(episodes: DataFrame, prefix: str = "") -> DataFrame:
@@ -74,10 +102,17 @@ def episode_totals(episodes: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def ventilation_mode_comparison(chartevents: DataFrame, d_items: DataFrame) -> DataFrame:
-    """Per stay: episodes and hours under the shifted rule and the gap rule, side by side."""
-    shifted = episode_totals(ventilation_episodes(chartevents, d_items, rule="shifted", ordered=False), "parity_")
-    gap = episode_totals(ventilation_episodes(chartevents, d_items, rule="gap", ordered=False), "gap_")
+def ventilation_mode_comparison(chartevents: DataFrame, d_items: DataFrame, materialize_events: bool = True) -> DataFrame:
+    """Per stay: episodes and hours under the shifted rule and the gap rule, side by side.
+
+    Both rules read the same ventilation events, which are materialized once
+    (see ``materialize``) unless ``materialize_events`` is false.
+    """
+    events = ventilation_events(chartevents, d_items)
+    if materialize_events:
+        events = materialize(events)
+    shifted = episode_totals(episodes_of_events(events, "shifted", ordered=False), "parity_")
+    gap = episode_totals(episodes_of_events(events, "gap", ordered=False), "gap_")
     both = shifted.join(gap, STAY_KEY, "full")
     return both.select(
         *STAY_KEY,

@@ -251,7 +251,9 @@ def diagnosis_cohort_vitals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _episodes(t: ClinicalTables, rule: str, ordered: bool = True, **kwargs) -> DataFrame:
-    return ventilation.ventilation_episodes(t.chartevents, t.d_items, rule=rule, ordered=ordered, **kwargs)
+    return ventilation.ventilation_episodes(
+        t.chartevents, t.d_items, rule=rule, ordered=ordered, materialize_events=rule == "shifted", **kwargs
+    )
 
 
 def ventilation_episodes(spark: SparkSession, folder: str) -> DataFrame:
