@@ -362,9 +362,7 @@ def sepsis_cohort_mortality(spark: SparkSession, folder: str) -> DataFrame:
 def sepsis_mortality_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
     """Per first care unit: sepsis stays, deaths and deaths within 30 days."""
     t = tables(spark, folder)
-    return reports.sepsis_mortality_by_careunit(
-        _sepsis(t, ordered=False), t.icustays, _mortality(t, ordered=False), _mortality(t, ordered=False, limit_days=30)
-    )
+    return reports.sepsis_mortality_by_careunit(_sepsis(t, ordered=False), t.icustays, _mortality(t, ordered=False), 30)
 
 
 def sepsis_ventilation_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,22 +44,29 @@ def sepsis_cohort_mortality(cohort: DataFrame, mortality: DataFrame) -> DataFram
 
 
 def sepsis_mortality_by_careunit(
-    cohort: DataFrame, icustays: DataFrame, mortality: DataFrame, mortality_30d: DataFrame
+    cohort: DataFrame, icustays: DataFrame, mortality: DataFrame, within_days: int = 30
 ) -> DataFrame:
-    """Per first care unit: cohort stays, those with a recorded death, and deaths within 30 days."""
+    """Per first care unit: cohort stays, those with a recorded death, and deaths within a limit.
+
+    ``mortality`` is the unlimited mortality extract; deaths within the limit
+    are its rows with at most ``within_days`` days (unknown days excluded), so
+    one pass over the mortality inputs serves both counts.
+    """
     units = icustays.select("stay_id", "first_careunit")
-    died = mortality.select("stay_id", F.lit(1).alias("_died"))
-    died_30 = mortality_30d.select("stay_id", F.lit(1).alias("_died_30"))
+    died = mortality.select(
+        "stay_id",
+        F.lit(1).alias("_died"),
+        F.when(F.col("mortality_days") <= within_days, F.lit(1)).alias("_died_within"),
+    )
     return (
         cohort.select("stay_id")
         .join(units, "stay_id", "left")
         .join(died, "stay_id", "left")
-        .join(died_30, "stay_id", "left")
         .groupBy("first_careunit")
         .agg(
             F.count(F.lit(1)).alias("n_stays"),
             F.count("_died").alias("n_died"),
-            F.count("_died_30").alias("n_died_30d"),
+            F.count("_died_within").alias("n_died_30d"),
         )
     )
 
