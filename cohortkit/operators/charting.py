@@ -34,7 +34,8 @@ def busiest_subject(chartevents: DataFrame) -> int | None:
     comes back.
     """
     top = (
-        chartevents.groupBy("subject_id").count()
+        chartevents.where(F.col("subject_id").isNotNull())
+        .groupBy("subject_id").count()
         .orderBy(F.desc("count"), F.asc_nulls_last("subject_id"))
         .limit(1)
         .collect()
