@@ -63,14 +63,6 @@ def duplicate_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return present.join(repeated, list(keys), "left_semi")
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """The copies beyond the first of every repeated row (rows minus distinct rows)."""
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    extra = counted.select(*cols, F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))))
-    return extra.select(*cols)
-
-
 def orphans(df: DataFrame, parent: DataFrame, keys: Sequence[str], parent_keys: Sequence[str] | None = None) -> DataFrame:
     """Rows whose reference is NULL or absent from ``parent``."""
     parent_keys = list(parent_keys or keys)
@@ -78,6 +70,36 @@ def orphans(df: DataFrame, parent: DataFrame, keys: Sequence[str], parent_keys:
     return df.join(refs, list(keys), "left_anti").select(*df.columns)
 
 
+def row_checks(
+    df: DataFrame, table: str, references: Sequence[tuple[str, DataFrame, Sequence[str]]]
+) -> DataFrame:
+    """Repeated rows and broken references of one table, found in a single shuffle.
+
+    ``references`` lists (check name, parent table, key columns).  Each parent
+    key set is attached by a left join (broadcast when small), then the rows
+    are counted per distinct row and flags; every copy beyond the first is a
+    ``duplicate_row`` failure and every copy with a missing parent fails that
+    reference's check.  Returns the tagged failing rows.
+    """
+    cols = df.columns
+    flagged = df
+    flags = []
+    for i, (_, parent, keys) in enumerate(references):
+        flag = f"_known_{i}"
+        known = parent.select(*keys).distinct().withColumn(flag, F.lit(True))
+        flagged = flagged.join(known, list(keys), "left")
+        flags.append(flag)
+    counted = flagged.groupBy(*cols, *flags).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.col("_copies").cast("int")
+    none = F.array().cast("array<string>")
+    checks = [F.when(copies > 1, F.array_repeat(F.lit("duplicate_row"), copies - 1)).otherwise(none)]
+    for (name, _, _), flag in zip(references, flags):
+        checks.append(F.when(F.col(flag).isNull(), F.array_repeat(F.lit(name), copies)).otherwise(none))
+    exploded = counted.select(*cols, F.explode(F.concat(*checks)).alias("check_name"))
+    row = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return exploded.select(F.lit(table).alias("table_name"), "check_name", row.alias("row"))
+
+
 def failing_rows(t: ClinicalTables) -> DataFrame:
     """Every failing row of every check, tagged with table and check."""
     parts = [
@@ -87,15 +109,16 @@ def failing_rows(t: ClinicalTables) -> DataFrame:
         _tagged(orphans(t.admissions, t.patients, ["subject_id"]), "admissions", "orphan_subject"),
         _tagged(duplicate_key(t.icustays, ["stay_id"]), "icustays", "duplicate_key"),
         _tagged(orphans(t.icustays, t.admissions, ["hadm_id"]), "icustays", "orphan_admission"),
-        _tagged(duplicate_rows(t.diagnoses_icd), "diagnoses_icd", "duplicate_row"),
-        _tagged(
-            orphans(t.diagnoses_icd, t.d_icd_diagnoses, ["icd_code", "icd_version"]), "diagnoses_icd", "unknown_code"
+        row_checks(
+            t.diagnoses_icd, "diagnoses_icd", [("unknown_code", t.d_icd_diagnoses, ["icd_code", "icd_version"])]
         ),
         _tagged(duplicate_key(t.d_icd_diagnoses, ["icd_code", "icd_version"]), "d_icd_diagnoses", "duplicate_key"),
         _tagged(duplicate_key(t.d_items, ["itemid"]), "d_items", "duplicate_key"),
-        _tagged(duplicate_rows(t.chartevents), "chartevents", "duplicate_row"),
-        _tagged(orphans(t.chartevents, t.icustays, ["stay_id"]), "chartevents", "orphan_stay"),
-        _tagged(orphans(t.chartevents, t.d_items, ["itemid"]), "chartevents", "unknown_item"),
+        row_checks(
+            t.chartevents,
+            "chartevents",
+            [("orphan_stay", t.icustays, ["stay_id"]), ("unknown_item", t.d_items, ["itemid"])],
+        ),
     ]
     out = parts[0]
     for part in parts[1:]:

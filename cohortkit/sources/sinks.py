@@ -45,16 +45,29 @@ def _recorded(spark: SparkSession, root: str) -> set[str]:
     return {line.strip() for line in text.splitlines() if line.strip()}
 
 
-def _record(spark: SparkSession, root: str, name: str) -> None:
-    names = _recorded(spark, root)
-    if name in names:
+def _record(spark: SparkSession, root: str, *names: str) -> None:
+    known = _recorded(spark, root)
+    if set(names) <= known:
         return
     fs, p = hadoop_fs(spark, f"{root.rstrip('/')}/{MANIFEST}")
     stream = fs.create(p, True)
-    stream.write(bytearray("\n".join(sorted(names | {name})) + "\n", "utf-8"))
+    stream.write(bytearray("\n".join(sorted(known | set(names))) + "\n", "utf-8"))
     stream.close()
 
 
+def claim_extracts(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Record several extract folders at once, before writing them concurrently.
+
+    Fails, writing nothing, if any of them exists without being recorded.
+    """
+    known = _recorded(spark, root)
+    for name in names:
+        path = f"{root.rstrip('/')}/{name}"
+        if name not in known and _exists(spark, path):
+            raise FileExistsError(f"{path} exists and was not written as an extract; refusing to replace it")
+    _record(spark, root, *names)
+
+
 def write_extract(
     df: DataFrame,
     root: str,
