@@ -36,7 +36,7 @@ def tables(spark: SparkSession, folder: str) -> ClinicalTables:
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, *order: str) -> DataFrame:
     path = write_extract(df, run_folder(spark, name), name)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     if order:
         back = back.orderBy(*[F.asc_nulls_last(c) for c in order])
     return back
