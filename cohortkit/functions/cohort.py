@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 Subjects = int | Iterable[int] | DataFrame | None
 
+# Longest id list applied as an IN filter (which reaches the Parquet scan);
+# longer lists are joined as a table.
+INLINE_ID_LIMIT = 10_000
+
 
 def restrict_subjects(
     df: DataFrame,
@@ -37,4 +41,9 @@ def restrict_subjects(
     ids = sorted({int(s) for s in subjects})
     if not ids:
         return df
+    if len(ids) > INLINE_ID_LIMIT:
+        # A long list becomes a one-column table joined like a cohort, instead
+        # of an IN list that every task would have to compile.
+        cohort = df.sparkSession.createDataFrame([(i,) for i in ids], f"{column} long")
+        return df.join(cohort, on=column, how="left_semi").select(*df.columns)
     return df.where(F.col(column).isin(ids))

@@ -66,3 +66,11 @@ def test_patient_filters(spark):
     assert restrict_subjects(df, empty, empty_means_all=True).count() == 4
     cohort = spark.createDataFrame([(1,), (1,), (None,)], "subject_id long")
     assert [tuple(r) for r in restrict_subjects(df, cohort).collect()] == [(1, "b")]
+
+
+def test_long_patient_lists_are_joined(spark):
+    df = spark.range(30_000).selectExpr("id AS subject_id", "id % 7 AS x")
+    wanted = list(range(0, 30_000, 2))
+    out = restrict_subjects(df, wanted)
+    assert out.columns == ["subject_id", "x"]
+    assert out.count() == 15_000
