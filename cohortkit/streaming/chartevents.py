@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.functions.text import VENTILATION_LABEL_PATTERN, ilike
@@ -66,6 +67,40 @@ def start_vital_signs_stream(
     )
 
 
+VITAL_SCHEMA = T.StructType(
+    [
+        T.StructField("subject_id", T.LongType()),
+        T.StructField("hadm_id", T.LongType()),
+        T.StructField("stay_id", T.LongType()),
+        T.StructField("charttime", T.TimestampNTZType()),
+        T.StructField("itemid", T.LongType()),
+        T.StructField("vital_type", T.StringType()),
+        T.StructField("valuenum", T.DoubleType()),
+        T.StructField("valueuom", T.StringType()),
+    ]
+)
+
+
+def read_stream_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows committed by a streaming file sink at ``path``.
+
+    Reading the sink's folder goes through its commit log, so files of
+    micro-batches that never committed are not seen; the schema is given so
+    that an output with no rows yet still reads as an empty table.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_vital_signs_output(spark: SparkSession, path: str) -> DataFrame:
+    """The vital-sign extract written by ``start_vital_signs_stream``."""
+    return read_stream_output(spark, path, VITAL_SCHEMA)
+
+
+def read_dedup_output(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct chart events written by ``start_dedup_stream``."""
+    return read_stream_output(spark, path, CHARTEVENTS)
+
+
 def row_digest(columns: list[str] = ROW_COLUMNS) -> F.Column:
     """SHA-256 of a row's values (NULLs and microseconds kept), as 32 bytes."""
     text = F.to_json(
