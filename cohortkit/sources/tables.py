@@ -45,6 +45,27 @@ def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame
     return df.select(*columns)
 
 
+# Parquet inputs whose own schema has been checked, by path and file state.
+_VERIFIED: set[tuple] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str, table: str, expected: T.StructType) -> tuple | None:
+    """Identity of a Parquet input and its current state, or None if unknown (e.g. a glob)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hadoop_path)
+        if status.isDirectory():
+            summary = fs.getContentSummary(hadoop_path)
+            state = (status.getModificationTime(), summary.getLength(), summary.getFileCount())
+        else:
+            state = (status.getModificationTime(), status.getLen())
+    except Exception:
+        return None
+    return (path, table, expected.json(), *state)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -63,7 +84,16 @@ def read_table(
     expected = schema or CLINICAL_SCHEMAS[table]
     reader = spark.read.options(**(options or {}))
     if file_format == "parquet":
-        return check_schema(reader.parquet(path), expected, table)
+        key = _fingerprint(spark, path, table, expected)
+        if key is None or key not in _VERIFIED:
+            # Every file's footer is read (once per file state), so a file whose
+            # types conflict with the others fails here rather than mid-job.
+            check_schema(reader.option("mergeSchema", "true").parquet(path), expected, table)
+            if key is not None:
+                _VERIFIED.add(key)
+        # Once the files' own schema has been checked, reading them with the
+        # declared schema skips inferring it again and needs no projection.
+        return reader.schema(expected).parquet(path)
     if file_format == "csv":
         raw = reader.option("header", "true").option("inferSchema", "false").csv(path)
         names = {name.lower(): name for name in raw.columns}
@@ -149,7 +179,11 @@ class ClinicalTables:
     def table(self, name: str) -> DataFrame:
         if name not in self._loaded:
             raw = self._loader(name)
-            self._loaded[name] = check_schema(raw, self._schemas[name], name)
+            expected = self._schemas[name]
+            if [(f.name, f.dataType) for f in raw.schema.fields] == [(f.name, f.dataType) for f in expected.fields]:
+                self._loaded[name] = raw
+            else:
+                self._loaded[name] = check_schema(raw, expected, name)
         return self._loaded[name]
 
     @property
