@@ -19,7 +19,7 @@ from cohortkit.plans import reports
 from cohortkit.session import run_folder
 from cohortkit.sources.schemas import EVENTS
 from cohortkit.sources.sinks import write_extract
-from cohortkit.sources.tables import ClinicalTables, check_schema
+from cohortkit.sources.tables import ClinicalTables, read_table
 
 # Search term of the kidney cohort used by the diagnosis examples.
 KIDNEY = "kidney"
@@ -295,7 +295,7 @@ def ventilation_hours_by_careunit(spark: SparkSession, folder: str) -> DataFrame
 
 def event_sessions_14h(spark: SparkSession, folder: str) -> DataFrame:
     """Gap episodes (14 hours) per user over the generic ``events`` table."""
-    events = check_schema(spark.read.parquet(f"{folder.rstrip('/')}/events.parquet"), EVENTS, "events")
+    events = read_table(spark, f"{folder.rstrip('/')}/events.parquet", "events", EVENTS)
     events = events.where(F.col("user_id").isNotNull())
     return gap_episodes(events, ["user_id"], "ts", 14.0, count_col="n_events")
 
