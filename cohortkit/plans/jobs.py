@@ -365,6 +365,13 @@ def sepsis_mortality_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sepsis_mortality_by_careunit(_sepsis(t, ordered=False), t.icustays, _mortality(t, ordered=False), 30)
 
 
+def sepsis_cohort_first_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline vital signs of the sepsis cohort: each item's first value in each cohort stay."""
+    t = tables(spark, folder)
+    firsts = charting.first_vitals_per_stay(t.chartevents, t.icustays, t.d_items)
+    return reports.cohort_first_vitals(_sepsis(t, ordered=False), firsts)
+
+
 def sepsis_ventilation_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each sepsis cohort stay with its gap-rule ventilation episodes and hours."""
     t = tables(spark, folder)

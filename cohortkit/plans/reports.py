@@ -103,3 +103,8 @@ def cohort_vitals(stays: DataFrame, vitals: DataFrame, stay_column: str = "icust
     """Vital signs of the stays in ``stays``, each observation once however often a stay is listed."""
     cohort = stays.select(F.col(stay_column).alias("stay_id"))
     return vitals.join(cohort, "stay_id", "left_semi").select(vitals.columns)
+
+
+def cohort_first_vitals(cohort: DataFrame, first_vitals: DataFrame) -> DataFrame:
+    """Baseline vital signs of a cohort: the first value of each vital-sign item in each cohort stay."""
+    return first_vitals.join(cohort.select("stay_id").distinct(), "stay_id", "left_semi").select(first_vitals.columns)
