@@ -110,8 +110,20 @@ def row_digest(columns: list[str] = ROW_COLUMNS) -> F.Column:
     return F.unhex(F.sha2(text, 256))
 
 
+# State store that keeps state on local disk instead of executor memory; the
+# de-duplication state grows with the number of distinct rows.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_dedup_stream(events: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Ingest the stream into the Parquet table at ``output`` with exact copies removed."""
+    """Ingest the stream into the Parquet table at ``output`` with exact copies removed.
+
+    Unless the session already names a state store, the RocksDB store is
+    used, so the digests of all rows seen so far live on disk, not in memory.
+    """
+    spark = events.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     distinct = events.withColumn("_digest", row_digest()).dropDuplicates(["_digest"]).select(*ROW_COLUMNS)
     return (
         distinct.writeStream.format("parquet")
