@@ -12,26 +12,30 @@ folder with exactly-once results:
   the whole row is the de-duplication key kept in the state store, so a copy
   arriving any time later is still recognised, at 32 bytes of state per
   distinct row.
-* ``EpisodeStream`` keeps gap-based ventilation episodes current.  Each
-  micro-batch is reduced to per-stay time-bucket summaries, merged into a
-  stored bucket table (min/max merges, so a replayed batch changes nothing),
-  and the episodes of the touched stays are rebuilt from their buckets.  A
-  late row can therefore start, extend or join episodes already reported.
+* ``start_episode_stream`` keeps gap-based ventilation episodes current.
+  A stateful operator (``applyInPandasWithState``) keeps each stay's
+  time-bucket summaries as its state and, for every stay a micro-batch
+  touches, appends the stay's full episode list under a new version; the
+  current episodes are each stay's latest version.  A late row can therefore
+  start, extend or join episodes already reported, and no row is dropped for
+  being late (there is no watermark).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohortkit.functions.text import VENTILATION_LABEL_PATTERN, ilike
+from cohortkit.functions.time import MICROS_PER_HOUR, epoch_micros
 from cohortkit.operators.charting import VITAL_COLUMNS, vital_items
-from cohortkit.operators.episodes import bucket_summaries, episodes_from_buckets
 from cohortkit.operators.ventilation import EPISODE_COLUMNS, STAY_KEY
 from cohortkit.sources.schemas import CHARTEVENTS
-from cohortkit.sources.sinks import complete_versions, write_extract
 
 ROW_COLUMNS = CHARTEVENTS.fieldNames()
 
@@ -133,82 +137,119 @@ def start_dedup_stream(events: DataFrame, output: str, checkpoint: str) -> Strea
     )
 
 
-class EpisodeStream:
-    """Gap-based ventilation episodes kept current from a stream of chart events.
+EPISODE_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("subject_id", T.LongType()),
+        T.StructField("hadm_id", T.LongType()),
+        T.StructField("stay_id", T.LongType()),
+        T.StructField("ventilation_start", T.TimestampNTZType()),
+        T.StructField("ventilation_end", T.TimestampNTZType()),
+        T.StructField("ventilation_hours", T.DoubleType()),
+        T.StructField("_version", T.LongType()),
+    ]
+)
+EPISODE_STATE_SCHEMA = "buckets binary, version long"
 
-    The episode and bucket tables live below ``root`` in versions numbered by
-    micro-batch; ``current()`` reads the latest complete version.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        d_items: DataFrame,
-        gap_hours: float = 14.0,
-        label_pattern: str = VENTILATION_LABEL_PATTERN,
-    ) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.gap_hours = gap_hours
-        self.items = d_items.where(ilike("label", label_pattern)).select("itemid")
-
-    def _complete(self, kind: str) -> list[int]:
-        return complete_versions(self.spark, f"{self.root}/{kind}")
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v{version:09d}"
-
-    def current(self) -> DataFrame:
-        """The latest episode table, ordered by subject and start."""
-        versions = self._complete("episodes")
-        if not versions:
-            schema = "subject_id bigint, hadm_id bigint, stay_id bigint, ventilation_start timestamp_ntz, " \
-                     "ventilation_end timestamp_ntz, ventilation_hours double"
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.parquet(self._path("episodes", versions[-1]))
-            .select(*EPISODE_COLUMNS)
-            .orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start"))
-        )
+def _episode_state_update(gap_us: int):
+    """The per-stay state function: merge new events into the stay's buckets, emit its episodes."""
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; a replay of an applied batch does nothing."""
-        version = batch_id + 1
-        if version in self._complete("episodes"):
+    def update(key, batches, state):
+        parts = []
+        if state.exists:
+            parts.append(np.frombuffer(state.get[0], dtype=np.int64).reshape(-1, 3))
+        for pdf in batches:
+            if len(pdf):
+                g = pdf.groupby("_bucket")["_us"].agg(["min", "max"])
+                parts.append(np.column_stack([g.index.to_numpy(), g["min"].to_numpy(), g["max"].to_numpy()]))
+        if not parts:
             return
-        events = batch.join(self.items, "itemid").select(*STAY_KEY, "charttime")
-        fresh = bucket_summaries(events, STAY_KEY, "charttime", self.gap_hours)
-        earlier = [v for v in self._complete("buckets") if v < version]
-        if earlier:
-            previous = self.spark.read.parquet(self._path("buckets", earlier[-1]))
-            merged = previous.unionByName(fresh).groupBy(*STAY_KEY, "_bucket").agg(
-                F.min("_first").alias("_first"), F.max("_last").alias("_last")
-            )
-        else:
-            merged = fresh
-        write_extract(merged, f"{self.root}/buckets", f"v{version:09d}")
-        buckets = self.spark.read.parquet(self._path("buckets", version))
-        touched = fresh.select(*STAY_KEY).distinct()
-        rebuilt = episodes_from_buckets(
-            buckets.join(touched, STAY_KEY, "left_semi"),
-            STAY_KEY,
-            self.gap_hours,
-            start_col="ventilation_start",
-            end_col="ventilation_end",
-            hours_col="ventilation_hours",
+        merged = (
+            pd.DataFrame(np.concatenate(parts).astype(np.int64), columns=["bucket", "first", "last"])
+            .groupby("bucket", sort=True)
+            .agg(first=("first", "min"), last=("last", "max"))
         )
-        done = [v for v in self._complete("episodes") if v < version]
-        if done:
-            old = self.spark.read.parquet(self._path("episodes", done[-1]))
-            rebuilt = old.join(touched, STAY_KEY, "left_anti").select(*EPISODE_COLUMNS).unionByName(rebuilt)
-        write_extract(rebuilt.select(*EPISODE_COLUMNS), f"{self.root}/episodes", f"v{version:09d}")
-
-    def start(self, events: DataFrame, checkpoint: str) -> StreamingQuery:
-        """Run the stream; each micro-batch is merged by ``apply_batch``."""
-        return (
-            events.select(*STAY_KEY, "charttime", "itemid")
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", checkpoint)
-            .start()
+        first, last = merged["first"].to_numpy(), merged["last"].to_numpy()
+        opens = np.ones(len(first), dtype=bool)
+        opens[1:] = (first[1:] - last[:-1]) > gap_us
+        episode = np.cumsum(opens)
+        spans = pd.DataFrame({"e": episode, "first": first, "last": last}).groupby("e").agg(
+            start=("first", "min"), end=("last", "max")
         )
+        us = (spans["end"] - spans["start"]).to_numpy()
+        hours = ((us + 18_000_000) // 36_000_000) / 100.0
+        keep = hours > 0
+        version = (state.get[1] + 1) if state.exists else 1
+        state.update((np.ascontiguousarray(merged.reset_index().to_numpy(dtype=np.int64)).tobytes(), version))
+        n = int(keep.sum())
+        yield pd.DataFrame(
+            {
+                "subject_id": np.full(n, key[0], dtype=np.int64),
+                "hadm_id": np.full(n, key[1], dtype=np.int64),
+                "stay_id": np.full(n, key[2], dtype=np.int64),
+                "ventilation_start": spans["start"].to_numpy()[keep].astype("datetime64[us]"),
+                "ventilation_end": spans["end"].to_numpy()[keep].astype("datetime64[us]"),
+                "ventilation_hours": hours[keep],
+                "_version": np.full(n, version, dtype=np.int64),
+            }
+        )
+
+    return update
+
+
+def episode_changes(
+    events: DataFrame,
+    d_items: DataFrame,
+    gap_hours: float = 14.0,
+    label_pattern: str = VENTILATION_LABEL_PATTERN,
+) -> DataFrame:
+    """A stream of episode lists: for each stay touched by a micro-batch, all its episodes now.
+
+    Each stay's state is its list of time-bucket summaries (first and last
+    time per gap-wide bucket, at most time span / gap entries), so a late
+    event can open, extend or join episodes already reported.  Rows carry a
+    per-stay ``_version``; the current episodes of a stay are those of its
+    highest version (see ``read_episode_output``).  The events of one stay in
+    one micro-batch are handled by one task, so the micro-batch size bounds
+    that work.
+    """
+    gap_us = int(round(gap_hours * MICROS_PER_HOUR))
+    items = d_items.where(ilike("label", label_pattern)).select("itemid")
+    us = epoch_micros("charttime")
+    vent = (
+        events.join(items, "itemid")
+        .where(F.col("charttime").isNotNull())
+        .select(*STAY_KEY, us.alias("_us"))
+        .withColumn("_bucket", F.col("_us") - F.pmod(F.col("_us"), F.lit(gap_us)))
+    )
+    return vent.groupBy(*STAY_KEY).applyInPandasWithState(
+        _episode_state_update(gap_us),
+        EPISODE_CHANGE_SCHEMA,
+        EPISODE_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def start_episode_stream(
+    events: DataFrame, d_items: DataFrame, output: str, checkpoint: str, gap_hours: float = 14.0
+) -> StreamingQuery:
+    """Append episode changes to the Parquet folder ``output``; state and progress in ``checkpoint``."""
+    return (
+        episode_changes(events, d_items, gap_hours)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .start(output)
+    )
+
+
+def read_episode_output(spark: SparkSession, path: str) -> DataFrame:
+    """Current episodes from an episode-change folder: each stay's highest version."""
+    changes = read_stream_output(spark, path, EPISODE_CHANGE_SCHEMA)
+    latest = changes.groupBy(*STAY_KEY).agg(F.max("_version").alias("_version"))
+    return (
+        changes.join(latest, [*STAY_KEY, "_version"], "left_semi")
+        .select(*EPISODE_COLUMNS)
+        .orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start"))
+    )
