@@ -106,9 +106,18 @@ def read_dedup_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def row_digest(columns: list[str] = ROW_COLUMNS) -> F.Column:
-    """SHA-256 of a row's values (NULLs and microseconds kept), as 32 bytes."""
+    """SHA-256 of a row's values (NULLs and microseconds kept), as 32 bytes.
+
+    Doubles are normalised the way Spark compares them when grouping
+    (adding 0.0 turns -0.0 into 0.0), so rows that ``distinct`` would merge
+    get one digest.
+    """
+    kinds = {f.name: f.dataType for f in CHARTEVENTS.fields}
+    values = [
+        (F.col(c) + F.lit(0.0)).alias(c) if isinstance(kinds.get(c), T.DoubleType) else F.col(c) for c in columns
+    ]
     text = F.to_json(
-        F.struct(*[F.col(c) for c in columns]),
+        F.struct(*values),
         {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
     )
     return F.unhex(F.sha2(text, 256))
