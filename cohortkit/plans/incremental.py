@@ -45,9 +45,9 @@ class CohortStore:
     def _read(self, kind: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{kind}/v{version:06d}")
 
-    def received(self) -> DataFrame | None:
-        """Every diagnosis row received so far."""
-        versions = self._versions("diagnoses")
+    def received(self, up_to: int | None = None) -> DataFrame | None:
+        """Every diagnosis row received so far (or up to batch ``up_to``)."""
+        versions = [v for v in self._versions("diagnoses") if up_to is None or v <= up_to]
         if not versions:
             return None
         paths = [f"{self.root}/diagnoses/v{v:06d}" for v in versions]
@@ -66,23 +66,30 @@ class CohortStore:
         return sepsis_cohort(stays, diagnoses, self.dictionary, ordered=False, **self.options)
 
     def initialize(self, diagnoses: DataFrame) -> DataFrame:
-        """Store the first load and the cohort computed over it."""
-        diagnoses = check_schema(diagnoses, DIAGNOSES_ICD, "diagnoses_icd")
-        write_extract(diagnoses, f"{self.root}/diagnoses", "v000001")
-        received = self.received()
-        write_extract(self._cohort(received, self.icustays), f"{self.root}/cohort", "v000001")
-        return self.current()
+        """Store the first load and the cohort computed over it (batch number 1)."""
+        return self.merge(diagnoses, batch_number=1)
+
+    def merge(self, batch: DataFrame, batch_number: int | None = None) -> DataFrame:
+        """Merge further diagnosis rows; returns the new current cohort.
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge further diagnosis rows; returns the new current cohort."""
+        With ``batch_number``, running the same merge again (for instance after
+        a stop midway) neither stores the rows twice nor redoes finished work.
+        """
         batch = check_schema(batch, DIAGNOSES_ICD, "diagnoses_icd")
-        version = (self._versions("diagnoses") or [0])[-1] + 1
-        write_extract(batch, f"{self.root}/diagnoses", f"v{version:06d}")
+        received = self._versions("diagnoses")
+        version = batch_number if batch_number is not None else (received or [0])[-1] + 1
+        if version not in received:
+            write_extract(batch, f"{self.root}/diagnoses", f"v{version:06d}")
+        if version in self._versions("cohort"):
+            return self.current()
         touched = self._read("diagnoses", version).select("hadm_id").distinct()
-        received = self.received().join(touched, "hadm_id", "left_semi")
+        everything = self.received(up_to=version)
         stays = self.icustays.join(touched, "hadm_id", "left_semi")
-        recomputed = self._cohort(received, stays)
-        previous = self.current()
-        kept = previous.join(touched, "hadm_id", "left_anti").select(*previous.columns)
-        write_extract(kept.unionByName(recomputed), f"{self.root}/cohort", f"v{version:06d}")
+        recomputed = self._cohort(everything.join(touched, "hadm_id", "left_semi"), stays)
+        earlier = [v for v in self._versions("cohort") if v < version]
+        if earlier:
+            previous = self._read("cohort", earlier[-1])
+            kept = previous.join(touched, "hadm_id", "left_anti").select(*previous.columns)
+            recomputed = kept.unionByName(recomputed)
+        write_extract(recomputed, f"{self.root}/cohort", f"v{version:06d}")
         return self.current()
