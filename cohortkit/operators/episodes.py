@@ -170,7 +170,9 @@ def shifted_episodes(
         )
         .select(*run_keys, "_bucket", "_run", "_run_last")
     )
-    grouped = times.join(runs, [*run_keys, "_bucket"]).withColumn(
+    # Null-safe key comparison, so that a NULL key part still joins its own runs.
+    on = [times[k].eqNullSafe(runs[k]) for k in (*run_keys, "_bucket")]
+    grouped = times.join(runs, on).select(times["*"], runs["_run"], runs["_run_last"]).withColumn(
         "_group", F.when(F.col(time_col) == F.col("_run_last"), F.col("_run")).otherwise(F.col("_run") - 1)
     )
     keys = [*run_keys, *extra]

@@ -193,9 +193,10 @@ def _episode_state_update(gap_us: int):
         n = int(keep.sum())
         yield pd.DataFrame(
             {
-                "subject_id": np.full(n, key[0], dtype=np.int64),
-                "hadm_id": np.full(n, key[1], dtype=np.int64),
-                "stay_id": np.full(n, key[2], dtype=np.int64),
+                # Nullable integers: a key part may be NULL.
+                "subject_id": pd.array([key[0]] * n, dtype="Int64"),
+                "hadm_id": pd.array([key[1]] * n, dtype="Int64"),
+                "stay_id": pd.array([key[2]] * n, dtype="Int64"),
                 "ventilation_start": spans["start"].to_numpy()[keep].astype("datetime64[us]"),
                 "ventilation_end": spans["end"].to_numpy()[keep].astype("datetime64[us]"),
                 "ventilation_hours": hours[keep],
@@ -256,9 +257,12 @@ def start_episode_stream(
 def read_episode_output(spark: SparkSession, path: str) -> DataFrame:
     """Current episodes from an episode-change folder: each stay's highest version."""
     changes = read_stream_output(spark, path, EPISODE_CHANGE_SCHEMA)
-    latest = changes.groupBy(*STAY_KEY).agg(F.max("_version").alias("_version"))
+    latest = changes.groupBy(*STAY_KEY).agg(F.max("_version").alias("_version")).alias("latest")
+    # Null-safe key comparison: a NULL key part still identifies its stay.
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"latest.{k}")) for k in (*STAY_KEY, "_version")]
     return (
-        changes.join(latest, [*STAY_KEY, "_version"], "left_semi")
+        changes.alias("c")
+        .join(latest, same, "left_semi")
         .select(*EPISODE_COLUMNS)
         .orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start"))
     )
