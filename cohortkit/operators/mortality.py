@@ -58,17 +58,23 @@ def icu_mortality(
 def mortality_counts_by_limit(mortality: DataFrame, limits: list[int]) -> DataFrame:
     """Stays and patients with death within each limit, from one pass over ``mortality``.
 
-    ``mortality`` is the unlimited extract.  Every limit gets a row, zero
-    included; counts never fall as the limit grows.
+    ``mortality`` is the unlimited extract.  Rows are first reduced to one per
+    patient (earliest days to death and, per limit, the number of stays within
+    it); a patient counts for a limit when that earliest value is within it.
+    Every limit gets a row, zero included; counts never fall as the limit grows.
     """
-    stays = [
-        F.count(F.when(F.col("mortality_days") <= lim, F.lit(1))).alias(f"s{i}") for i, lim in enumerate(limits)
-    ]
-    subjects = [
-        F.count_distinct(F.when(F.col("mortality_days") <= lim, F.col("subject_id"))).alias(f"p{i}")
-        for i, lim in enumerate(limits)
-    ]
-    wide = mortality.groupBy().agg(*stays, *subjects)
+    days = F.col("mortality_days")
+    per_subject = mortality.groupBy("subject_id").agg(
+        F.min(days).alias("_first"),
+        *[F.count(F.when(days <= lim, F.lit(1))).alias(f"s{i}") for i, lim in enumerate(limits)],
+    )
+    totals = per_subject.groupBy().agg(
+        *[F.coalesce(F.sum(f"s{i}"), F.lit(0)).cast("long").alias(f"s{i}") for i in range(len(limits))],
+        *[
+            F.count(F.when((F.col("_first") <= lim) & F.col("subject_id").isNotNull(), F.lit(1))).alias(f"p{i}")
+            for i, lim in enumerate(limits)
+        ],
+    )
     rows = F.array(
         *[
             F.struct(
@@ -79,7 +85,7 @@ def mortality_counts_by_limit(mortality: DataFrame, limits: list[int]) -> DataFr
             for i, lim in enumerate(limits)
         ]
     )
-    return wide.select(F.inline(rows))
+    return totals.select(F.inline(rows))
 
 
 def mortality_by_gender(mortality: DataFrame, patients: DataFrame, within_days: int = 30) -> DataFrame:
