@@ -49,7 +49,12 @@ def read_chartevent_stream(spark: SparkSession, source: str, files_per_batch: in
 
 
 def vital_signs_of_stream(events: DataFrame, icustays: DataFrame, d_items: DataFrame) -> DataFrame:
-    """Vital-sign observations of known stays, from a stream of chart events."""
+    """Vital-sign observations of known stays, from a stream of chart events.
+
+    The stay and item tables are static sides of the joins: their files are
+    listed when the stream starts, so stays added later are picked up on the
+    next restart.
+    """
     stays = icustays.select("stay_id").distinct()
     return (
         events.join(vital_items(d_items), "itemid")
