@@ -150,9 +150,4 @@ def write_csv(df: DataFrame, root: str, name: str) -> str:
     )
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for callers that hand the path to local tools."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["write_extract", "write_table", "write_csv", "json_lists", "local_path", "complete_versions", "MANIFEST"]
+__all__ = ["write_extract", "write_table", "write_csv", "json_lists", "complete_versions", "MANIFEST"]
