@@ -10,6 +10,7 @@ nobody unless ``empty_means_all`` is set.
 
 from __future__ import annotations
 
+import numbers
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,8 @@ def restrict_subjects(
         if empty_means_all and cohort.isEmpty():
             return df
         return df.join(cohort, on=column, how="left_semi").select(*df.columns)
-    if isinstance(subjects, int):
-        return df.where(F.col(column) == F.lit(subjects).cast("long"))
+    if isinstance(subjects, numbers.Integral):
+        return df.where(F.col(column) == F.lit(int(subjects)).cast("long"))
     ids = sorted({int(s) for s in subjects})
     if not ids:
         return df

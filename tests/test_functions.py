@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,6 +60,8 @@ def test_patient_filters(spark):
         return sorted(r.subject_id for r in out.collect() if r.subject_id is not None)
 
     assert ids(restrict_subjects(df, 0)) == [0]
+    assert ids(restrict_subjects(df, np.int64(2))) == [2]
+    assert ids(restrict_subjects(df, np.array([1, 2]))) == [1, 2]
     assert ids(restrict_subjects(df, [])) == [0, 1, 2]
     assert ids(restrict_subjects(df, [2, 2, 9])) == [2]
     empty = spark.createDataFrame([], "subject_id long")
