@@ -143,7 +143,12 @@ def json_lists(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as CSV with a header row; lists become JSON text, text is quoted as needed."""
+    """Write ``df`` as CSV with a header row; lists become JSON text, text is quoted as needed.
+
+    The folder holds one file per task, each starting with the header row, so
+    readers use ``header=true`` (as Spark, DuckDB and pandas readers do for
+    folders of CSV parts).  Quotes inside a field are doubled.
+    """
     return write_extract(
         json_lists(df), root, name, file_format="csv", header="true", escape='"', quoteAll="false",
         encoding="UTF-8",
