@@ -262,8 +262,13 @@ def cohort_sizes_by_term(
     stays = icustays.select("subject_id", "hadm_id", "stay_id").join(
         admissions.select("hadm_id"), "hadm_id", "left_semi"
     )
-    sizes = stays.join(hits, "hadm_id").groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    # Rows are first counted per (term, stay), so the distinct counts run over
+    # one row per stay and term instead of one per diagnosis.
+    per_stay = stays.join(hits, "hadm_id").groupBy("term", "stay_id", "subject_id").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    sizes = per_stay.groupBy("term").agg(
+        F.sum("_rows").cast("long").alias("n_rows"),
         F.count_distinct("stay_id").alias("n_stays"),
         F.count_distinct("subject_id").alias("n_subjects"),
     )
