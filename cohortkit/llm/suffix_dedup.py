@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,12 @@ WINDOW = 50
 #: A difference cover: every distance modulo 31 is a difference of two of these.
 COVER, PERIOD = (1, 5, 11, 24, 25, 27), 31
 SAMPLE = WINDOW - PERIOD + 1
-#: One position in 32 is a cut, chosen by the 8 bytes that follow it.
-CUT_MASK = np.uint64(31)
+#: One position in 32 is a cut.
+CUT_BELOW = 2048
 PART_BYTES = 16_000_000
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 100_000
 NO_ID = 2**63 - 1
+_IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 MESSAGE = "round int, bucket int, part int, strings binary, owners binary"
 REPLY = "round int, bucket int, part int, found binary"
@@ -57,13 +59,24 @@ def hashes(data: np.ndarray, length: int) -> np.ndarray:
         if length & step:
             out *= np.uint64(0xD6E8FEB86659FD93)
             out += power[offset : offset + n]
-            out ^= out >> np.uint64(32)
             offset += step
-        if 2 * step > length:
-            return out * np.uint64(0x9E3779B97F4A7C15)
-        power = power[:-step] * np.uint64(0xC2B2AE3D27D4EB4F) + power[step:]
-        power ^= power >> np.uint64(29)
         step *= 2
+        if step > length:
+            out ^= out >> np.uint64(32)
+            return out * np.uint64(0x9E3779B97F4A7C15)
+        longer = power[: -step // 2] * np.uint64(0xC2B2AE3D27D4EB4F + 2 * step)
+        longer += power[step // 2 :]
+        power = longer
+
+
+def _cut_marks(data: np.ndarray) -> np.ndarray:
+    """Positions whose next 8 bytes have a small 16-bit hash."""
+    h = data.astype(np.uint16)
+    for step, factor in ((1, 40503), (2, 31153), (4, 52711)):
+        if len(h) <= step:
+            return np.zeros(0, np.int64)
+        h = h[:-step] * np.uint16(factor) + h[step:]
+    return np.flatnonzero(h * np.uint16(28411) < CUT_BELOW)
 
 
 def _spans(marks: np.ndarray, width: int) -> np.ndarray:
@@ -78,129 +91,145 @@ class Chunk:
 
     def __init__(self, texts: list[bytes]):
         self.raw = b"".join(texts)
+        self.settled: np.ndarray | None = None
         self.data = np.frombuffer(self.raw, np.uint8)
         sizes = np.array([len(t) for t in texts], np.int64)
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
-        self.doc = np.repeat(np.arange(len(texts)), sizes)
-        self.whole = np.arange(len(self.data)) + WINDOW <= self.ends[self.doc]  # windows inside one document
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        self.whole = np.ones(len(self.data), bool)  # windows inside one document
+        for start, end in zip(self.starts.tolist(), self.ends.tolist()):
+            self.whole[max(start, end - WINDOW + 1) : end] = False
 
+    @cached_property
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, next cut and end of each run; all windows from start to next cut lie inside."""
-        marked = np.flatnonzero((hashes(self.data, 8) >> np.uint64(40)) & CUT_MASK == 0)
-        cuts = np.union1d(marked, np.r_[self.starts, self.ends])
+        marks = np.zeros(len(self.data) + 1, bool)
+        marks[_cut_marks(self.data)] = True
+        marks[self.starts] = marks[self.ends] = True
+        cuts = np.flatnonzero(marks)
         first, after = cuts[:-1], cuts[1:]
         limit = self.ends[self.doc[first]] if len(first) else first
-        end = cuts[np.searchsorted(cuts, np.minimum(after + WINDOW - 1, limit))]
+        end = np.minimum(cuts[np.searchsorted(cuts, np.minimum(after + WINDOW - 1, limit))], limit)
         keep = end - first >= WINDOW
-        return first[keep], after[keep], np.minimum(end, limit)[keep]
+        return first[keep], after[keep], end[keep]
 
     def run_strings(self) -> tuple[np.ndarray, np.ndarray]:
-        first, _, end = self.runs()
+        first, _, end = self.runs
         raw, digest = memoryview(self.raw), xxhash.xxh3_64_intdigest
         return first, np.fromiter((digest(raw[a:b]) for a, b in zip(first.tolist(), end.tolist())), np.uint64, len(first))
 
-    def settled(self, found: np.ndarray) -> np.ndarray:
-        """Windows inside the runs that a smaller document has."""
-        first, after, _ = self.runs()
+    def settle(self, found: np.ndarray) -> None:
+        """Mark the windows inside the runs that a smaller document has."""
+        first, after, _ = self.runs
         change = np.zeros(len(self.data) + 1, np.int32)
         np.add.at(change, first[found], 1)
         np.add.at(change, after[found], -1)
-        return (np.cumsum(change[:-1]) > 0) & self.whole
+        self.settled = (np.cumsum(change[:-1]) > 0) & self.whole
 
-    def sample_strings(self, settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def samples(self) -> np.ndarray:
         """The cover samples that an open window relies on."""
-        near = _spans(self.whole & ~settled, PERIOD)
-        cover = np.zeros(PERIOD, bool)
-        cover[list(COVER)] = True
-        local = np.arange(len(self.data)) - self.starts[self.doc]
-        at = np.flatnonzero(near & cover[local % PERIOD])
-        return at, hashes(self.data, SAMPLE)[at] & ~np.uint64(0xFFFFFF)
-
-    def suffix_strings(self, settled: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows whose samples occur elsewhere."""
+        near = _spans(self.whole & ~self.settled, PERIOD)
+        sizes = (self.ends - self.starts).tolist()
+        pattern = np.resize(_IN_COVER, max(sizes, default=0))
+        return np.flatnonzero(near & np.concatenate([pattern[:n] for n in sizes]))
+
+    def suffixes(self, shared: np.ndarray) -> np.ndarray:
+        """The open windows that have a shared sample."""
         marks = np.zeros(len(self.data), bool)
         marks[shared] = True
         near = _spans(marks[::-1], PERIOD)[::-1]
-        at = np.flatnonzero(near & self.whole & ~settled)
-        return at, hashes(self.data, WINDOW)[at]
+        return np.flatnonzero(near & self.whole & ~self.settled)
 
 
 class Part:
-    """The documents of one part in a fixed order, and what the exchanges found so far."""
+    """The documents of one part in a fixed order, and what the steps have found so far.
+
+    ``found[step]`` tells for each string of a finished step, in the order in which
+    `walk` meets them, whether it occurs in a smaller document (samples: in another).
+    """
 
     def __init__(self, ids: list[int], texts: list[bytes], replies: list[dict]):
         order = sorted(range(len(ids)), key=lambda i: (ids[i], texts[i]))
         self.order, self.ids = order, np.array([ids[i] for i in order], np.int64)
-        self.replies = {}
-        for r in sorted(replies, key=lambda r: (r["round"], r["bucket"])):
-            self.replies.setdefault(r["round"], []).append(np.frombuffer(r["found"], np.uint8).astype(bool))
+        self.found = {r["round"]: np.frombuffer(r["found"], np.uint8).astype(bool) for r in replies if r["bucket"] < 0}
+        self.replies: dict[int, list[np.ndarray]] = {}
+        for r in sorted(replies, key=lambda r: r["bucket"]):
+            if r["round"] not in self.found:
+                self.replies.setdefault(r["round"], []).append(np.frombuffer(r["found"], np.uint8).astype(bool))
         self.chunks, group, size, first = [], [], 0, 0
         for k, i in enumerate(order):
             group.append(texts[i])
             size += len(texts[i])
             if size >= CHUNK_BYTES or k == len(order) - 1:
-                self.chunks.append((first, group))
+                self.chunks.append((first, Chunk(group)))
                 group, size, first = [], 0, k + 1
 
-    def strings(self, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All strings of a step: their hash and owner, the distinct ones, and which it is."""
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for first, chunk, at, key in self.walk(step):
-            keys.append(key)
-            owners.append(self.ids[first + chunk.doc[at]])
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        distinct, which = np.unique(keys, return_inverse=True)
-        least = np.full(len(distinct), NO_ID)
-        np.minimum.at(least, which, owners)
-        return owners, distinct, which, least
-
-    def found(self, step: int) -> np.ndarray:
-        """For each string of a finished step, whether it occurs in a smaller (samples: another) document."""
-        owners, distinct, which, least = self.strings(step)
-        elsewhere = np.concatenate(self.replies.get(step, [np.zeros(0, bool)]))[: len(distinct)][which]
-        if step == 1:
-            most = np.full(len(distinct), -NO_ID)
-            np.maximum.at(most, which, owners)
-            return elsewhere | (most > least)[which]
-        return elsewhere | (owners > least[which])
-
     def walk(self, step: int) -> Iterator[tuple[int, Chunk, np.ndarray, np.ndarray]]:
-        """Per chunk: its first document, itself, and the places and hashes of the step's strings."""
-        earlier = [self.known(k) for k in range(step)]
-        used = [0] * step
-        for first, texts in self.chunks:
-            chunk = Chunk(texts)
+        """Per chunk: its first document, itself, and places and hashes of the step's strings."""
+        runs = samples = 0
+        for first, chunk in self.chunks:
             if step == 0:
                 yield first, chunk, *chunk.run_strings()
                 continue
-            n = len(chunk.runs()[0])
-            settled = chunk.settled(earlier[0][used[0] : used[0] + n])
-            used[0] += n
-            at, key = chunk.sample_strings(settled)
+            if chunk.settled is None:
+                n = len(chunk.runs[0])
+                chunk.settle(self.found[0][runs : runs + n])
+                runs += n
+            at, length = chunk.samples, SAMPLE
             if step == 2:
-                shared = at[earlier[1][used[1] : used[1] + len(at)]]
-                used[1] += len(at)
-                at, key = chunk.suffix_strings(settled, shared)
-            yield first, chunk, at, key
-
-    def known(self, step: int) -> np.ndarray:
-        if not hasattr(self, f"_found{step}"):
-            setattr(self, f"_found{step}", self.found(step))
-        return getattr(self, f"_found{step}")
-
-    def removed(self) -> Iterator[tuple[int, bytes, np.ndarray]]:
-        """Per document: its number, bytes and which of them go."""
-        runs, suffixes, used, seen = self.known(0), self.known(2), 0, 0
-        for first, chunk, at, _ in self.walk(2):
-            n = len(chunk.runs()[0])
-            marks = chunk.settled(runs[used : used + n])
-            used += n
-            marks[at[suffixes[seen : seen + len(at)]]] = True
+                shared = at[self.found[1][samples : samples + len(at)]]
+                samples += len(at)
+                at, length = chunk.suffixes(shared), WINDOW
+            key = hashes(chunk.data, length)[at] if len(at) else np.zeros(0, np.uint64)
+            yield first, chunk, at, key & ~np.uint64(0xFFFFFF) if step == 1 else key
+
+    def strings(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and owner of all strings of a step."""
+        keys, owners, self.places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+        for first, chunk, at, key in self.walk(step):
+            self.places.append(at)
+            keys.append(key)
+            owners.append(self.ids[first + chunk.doc[at]])
+        return np.concatenate(keys), np.concatenate(owners)
+
+    def settle(self, step: int) -> np.ndarray:
+        """Turn the buckets' answers to a step's distinct strings into ``found``."""
+        keys, owners = self.strings(step)
+        if len(keys):
+            order, starts, copies, least, most = _distinct(keys, owners)
+            elsewhere = np.concatenate(self.replies[step])
+            hit = np.empty(len(keys), bool)
+            hit[order] = np.repeat(elsewhere | (most > least) if step == 1 else elsewhere, copies)
+            if step != 1:
+                smallest = np.empty(len(keys), np.int64)
+                smallest[order] = np.repeat(least, copies)
+                hit |= owners > smallest
+            self.found[step] = hit
+        else:
+            self.found[step] = np.zeros(0, bool)
+        return self.found[step]
+
+    def removed(self) -> Iterator[tuple[bytes, np.ndarray]]:
+        """Per document, in order: its bytes and which of them go."""
+        seen = 0
+        for (_, chunk), at in zip(self.chunks, self.places):
+            marks = chunk.settled.copy()
+            marks[at[self.found[2][seen : seen + len(at)]]] = True
             seen += len(at)
-            gone = _spans(marks, WINDOW) if len(marks) else marks
-            for k, (a, b) in enumerate(zip(chunk.starts.tolist(), chunk.ends.tolist())):
-                yield first + k, chunk.raw[a:b], gone[a:b]
+            gone = _spans(marks, WINDOW)
+            for a, b in zip(chunk.starts.tolist(), chunk.ends.tolist()):
+                yield chunk.raw[a:b], gone[a:b]
+
+
+def _distinct(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorting order of the keys; per distinct key its start, copies, smallest and largest owner."""
+    order = np.argsort(keys)
+    ranked, owners = keys[order], owners[order]
+    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    copies = np.diff(np.r_[starts, len(keys)])
+    return order, starts, copies, np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -228,20 +257,28 @@ def _read(texts: pa.Table, replies: pa.Table) -> Part:
 
 
 def _ask(step: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """What each part asks the buckets: its distinct strings and their smallest owners."""
+    """What each part asks the buckets: its distinct strings and their smallest owners.
+
+    What the step before found goes along, under a negative bucket number.
+    """
 
     def ask(texts: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(texts):
             return _record([], _MESSAGE)
-        _, distinct, _, least = _read(texts, replies).strings(step)
-        limits = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-        edges = [0, *np.searchsorted(distinct, limits).tolist(), len(distinct)]
-        part, rows = texts["part"][0].as_py(), []
-        for b, (lo, hi) in enumerate(zip(edges, edges[1:])):
-            if lo < hi:
-                gaps = np.diff(distinct[lo:hi], prepend=np.uint64(0))
-                gaps = gaps >> np.uint64(24) if step == 1 else gaps
-                rows.append((step, b, part, _planes(gaps), b"" if step == 1 else _planes(least[lo:hi])))
+        part, number, rows = _read(texts, replies), texts["part"][0].as_py(), []
+        if step:
+            rows.append((step - 1, -1 - number, number, part.settle(step - 1).tobytes(), b""))
+        keys, owners = part.strings(step)
+        if len(keys):
+            order, starts, _, least, _ = _distinct(keys, owners)
+            distinct = keys[order[starts]]
+            limits = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
+            edges = [0, *np.searchsorted(distinct, limits).tolist(), len(distinct)]
+            for b, (lo, hi) in enumerate(zip(edges, edges[1:])):
+                if lo < hi:
+                    gaps = np.diff(distinct[lo:hi], prepend=np.uint64(0))
+                    gaps = gaps >> np.uint64(24) if step == 1 else gaps
+                    rows.append((step, b, number, _planes(gaps), b"" if step == 1 else _planes(least[lo:hi])))
         return _record(rows, _MESSAGE)
 
     return ask
@@ -250,6 +287,8 @@ def _ask(step: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def _answer(messages: pa.Table) -> pa.Table:
     """One suffix bucket: sort the strings of all parts and tell which occur in a smaller document."""
     rows = messages.to_pylist()
+    if rows[0]["bucket"] < 0:
+        return _record([(r["round"], r["bucket"], r["part"], r["strings"]) for r in rows], _REPLY)
     strings = [np.cumsum(_numbers(r["strings"]), dtype=np.uint64) for r in rows]
     sizes = [len(s) for s in strings]
     strings = np.concatenate(strings)
@@ -298,14 +337,16 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     for step in range(3):
         asked = slim.cogroup(replies.groupBy("part")).applyInArrow(_ask(step, parts), MESSAGE)
         answers = asked.groupBy("bucket").applyInArrow(_answer, REPLY)
-        replies = replies.unionByName(saved(answers, "suffix-buckets"))
+        finished = replies.where("bucket < 0")
+        replies = finished.unionByName(saved(answers, "suffix-buckets"))
 
     def finish(texts: pa.Table, found: pa.Table) -> pa.Table:
         order, rows = [], []
         if len(texts):
             part = _read(texts, found)
             order = part.order
-            for _, raw, gone in part.removed():
+            part.settle(2)
+            for raw, gone in part.removed():
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if gone.any() else raw
                 rows.append((kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
         result = _record(rows, pa.schema([("kept_bytes", _B), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
