@@ -1,11 +1,11 @@
 """Document fingerprints: one-permutation MinHash over five-word shingles.
 
-Every shingle is hashed once.  The hash's leading bits choose one of 256 bins and
+Every shingle is hashed once.  The hash's leading bits choose one of 128 bins and
 each bin keeps its smallest hash.  A bin that stays empty borrows from the first
 filled bin on a probe path of its own, the same path for every document, so that
-borrowed values agree as often as the documents do.  Of each bin only the four
-lowest bits are stored, as one hexadecimal digit.  Unrelated bins agree in those
-bits once in 16 times; the likeness is corrected for that.
+borrowed values agree as often as the documents do.  Of each bin only the eight
+lowest bits are stored, as two hexadecimal digits.  Unrelated bins agree in those
+bits once in 256 times; the likeness is corrected for that.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.common import block_count, documents, let, words_of
 
-BINS = 256
-BITS = 4
+BINS = 128
+BITS = 8
 SHINGLE = 5
-_BIN_SHIFT = 56
+_BIN_SHIFT = 57
 _REST = (1 << _BIN_SHIFT) - 1
 
 
@@ -46,7 +46,7 @@ def fingerprint_bins(text: Column) -> Column:
         )
 
     def low_bits(h: Column) -> Column:
-        return F.when(h.bitwiseAND(F.lit(_REST)) != _REST, h.bitwiseAND(F.lit((1 << BITS) - 1)).cast("byte"))
+        return F.when(h.bitwiseAND(F.lit(_REST)) != _REST, h.bitwiseAND(F.lit((1 << BITS) - 1)).cast("short"))
 
     def densified(bins: Column) -> Column:
         # Odd steps visit all bins, so a filled one is always found.
@@ -64,8 +64,9 @@ def fingerprint_bins(text: Column) -> Column:
 
 
 def packed(bins: Column) -> Column:
-    """The fingerprint as text, one hexadecimal digit per bin."""
-    return F.array_join(F.transform(bins, lambda b: F.hex(b)), "")
+    """The fingerprint as text, two hexadecimal digits per bin."""
+    digits = F.array(*(F.lit(f"{b:02x}") for b in range(1 << BITS)))
+    return F.array_join(F.transform(bins, lambda b: F.get(digits, b)), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
