@@ -34,7 +34,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     knows the table's real size when it chooses joins.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

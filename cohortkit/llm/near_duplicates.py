@@ -1,16 +1,17 @@
 """Groups of near-duplicate documents by order MinHash and banded alignment.
 
 A text is the sequence of its five-word shingles, each labelled with how often it has
-occurred before.  A sketch samples the two labelled shingles with the smallest hashes
-and keeps them in text order, so it agrees when two texts share content in the same
-order.  Texts that agree in one of twelve sketches are candidates; at similarity 0.8
-fewer than one pair in 100,000 agrees in none.
+occurred before.  A sketch samples the four labelled shingles with the smallest hashes and keeps
+them in text order, so it agrees when two texts share content in the same order.  Texts
+that agree in one of twenty sketches are candidates; at similarity 0.8 fewer than one
+pair in 10,000 agrees in none.
 
 Equal texts are one text with several documents.  Within a bucket of texts that share a
 sketch, all are compared with one leader, the text that shares its sketches with most
-others: of many edited copies that is the original.  Those that are not like it choose
-a leader among themselves, until none are left.  So no bucket is paired out, and none is
-held in one task.  Accepted links are joined into groups by alternating stars.
+others: of many edited copies that is the original.  Those that are not like it are
+mostly different texts around one common passage.  They part into narrower buckets, of
+texts that share a second sketch too, and choose leaders there until none are left.  So
+no bucket is paired out, and none is held in one task.  Accepted links are joined into groups by alternating stars.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from cohortkit.llm.common import documents, saved
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES = 12
-SAMPLED = 2
+SKETCHES = 20
+SAMPLED = 4
 _SEEDS = np.random.default_rng(12).integers(0, 2**63, (SKETCHES, 1), np.uint64)
 
 
@@ -171,6 +172,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _still_together(rest: DataFrame) -> DataFrame:
+    """The rows of buckets that still hold several texts."""
+    several = rest.groupBy("bucket").count().where("count > 1").select("bucket")
+    return rest.join(several, "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``group_id`` per document: the smallest key among its near duplicates.
 
@@ -183,16 +190,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     named = rows.select("key", F.xxhash64("text").alias("h1"), F.crc32(F.encode("text", "UTF-8")).alias("h2"))
     named = saved(named, "text-digests")
     first = saved(named.groupBy("h1", "h2").agg(F.min("key").alias("node")), "distinct-texts")
-    texts = rows.join(first.select(F.col("node").alias("key")), "key", "left_semi").dropDuplicates(["key"])
-    texts = saved(texts.withColumnRenamed("key", "node"), "distinct-texts")
+    texts = rows.withColumnRenamed("key", "node")
 
-    sketched = saved(_sketch(texts).distinct(), "sketches")
+    sketched = saved(_sketch(texts).join(first.select("node"), "node", "left_semi").distinct(), "sketches")
     sizes = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = sketched.join(sizes, "bucket")
+    shared = saved(sketched.join(sizes, "bucket"), "shared-sketches")
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     left = saved(shared.join(weight, "node").select("bucket", "node", "weight"), "buckets")
     tried = docs.sparkSession.createDataFrame([], "a long, b long, similar double")
+    narrowed = False
     while not left.isEmpty():
+        # Only texts that still have something to be compared with travel on.
+        open_texts = texts.join(left.select("node").distinct(), "node", "left_semi")
+        texts = saved(open_texts.dropDuplicates(["node"]), "open-texts")
         leaders = left.groupBy("bucket").agg(F.max(F.struct("weight", F.negative("node").alias("n"))).alias("top"))
         asked = left.join(leaders.select("bucket", F.negative("top.n").alias("leader")), "bucket")
         asked = saved(asked.where("node != leader"), "candidates")
@@ -201,11 +211,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
-        tried = tried.unionByName(saved(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar")), "compared"))
+        tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
         unlike = tried.where("similar = 0").select(F.col("a").alias("node"), F.col("b").alias("leader"))
-        rest = asked.join(unlike, ["node", "leader"]).select("bucket", "node", "weight")
-        several = rest.groupBy("bucket").count().where("count > 1").select("bucket")
-        left = saved(rest.join(several, "bucket"), "buckets")
+        left = _still_together(asked.join(unlike, ["node", "leader"]).select("bucket", "node", "weight"))
+        if not narrowed:
+            other = shared.select("node", F.col("bucket").alias("second"))
+            both = left.join(other, "node").where("bucket != second")
+            key_of_both = F.xxhash64(F.least("bucket", "second"), F.greatest("bucket", "second"))
+            left, narrowed = _still_together(both.select(key_of_both.alias("bucket"), "node", "weight").distinct()), True
+        left = saved(left, "buckets")
 
     groups = connected_groups(tried.where("similar > 0").select("a", "b"))
     group_id = F.coalesce("grp", "node")
