@@ -3,7 +3,7 @@
 A patient set can be a single id, a Python collection of ids or a DataFrame
 with a ``subject_id`` column.  A scalar is always a real filter (``0`` is a
 patient id).  An empty Python collection means "everyone", as it does for the
-extract functions' defaults; a DataFrame cohort is applied with a left semi
+extract functions' defaults; pass a large cohort as a DataFrame.  It is applied with a left semi
 join, so it never has to pass through the driver, and an empty cohort means
 nobody unless ``empty_means_all`` is set.
 """
@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 Subjects = int | Iterable[int] | DataFrame | None
 
-# Longest id list applied as an IN filter (which reaches the Parquet scan);
-# longer lists are joined as a table.
-INLINE_ID_LIMIT = 10_000
-
 
 def restrict_subjects(
     df: DataFrame,
@@ -42,9 +38,4 @@ def restrict_subjects(
     ids = sorted({int(s) for s in subjects})
     if not ids:
         return df
-    if len(ids) > INLINE_ID_LIMIT:
-        # A long list becomes a one-column table joined like a cohort, instead
-        # of an IN list that every task would have to compile.
-        cohort = df.sparkSession.createDataFrame([(i,) for i in ids], f"{column} long")
-        return df.join(cohort, on=column, how="left_semi").select(*df.columns)
     return df.where(F.col(column).isin(ids))

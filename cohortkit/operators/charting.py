@@ -2,10 +2,9 @@
 
 Chart events are by far the largest table, and one long ICU stay can hold a
 large share of them.  Every extract here therefore filters events through the
-small item dictionary first (a broadcast join after Spark's size check), keeps
-only events of known stays with a semi join (skewed stays are split by
-adaptive execution), and aggregates with map-side partial aggregation, so no
-stay's rows are ever gathered in one task.
+small item dictionary before anything is shuffled.  Rows that are returned meet
+the known stays in a semi join, whose skewed stays adaptive execution splits.
+Summaries are aggregated first, and only one row per stay and item is joined.
 """
 
 from __future__ import annotations
@@ -43,9 +42,8 @@ def busiest_subject(chartevents: DataFrame) -> int | None:
     return None if not top else top[0]["subject_id"]
 
 
-def _known_vital_events(
+def _vital_events(
     chartevents: DataFrame,
-    icustays: DataFrame,
     items: DataFrame,
     subject_id: int | None,
     columns: list[str],
@@ -53,7 +51,11 @@ def _known_vital_events(
     events = chartevents.select(*columns)
     if subject_id is not None:
         events = events.where(F.col("subject_id") == F.lit(int(subject_id)).cast("long"))
-    return events.join(items, "itemid").join(icustays.select("stay_id"), "stay_id", "left_semi")
+    return events.join(items.select("itemid"), "itemid", "left_semi")
+
+
+def _of_known_stays(rows: DataFrame, icustays: DataFrame) -> DataFrame:
+    return rows.join(icustays.select("stay_id"), "stay_id", "left_semi")
 
 
 def vital_signs(
@@ -72,7 +74,8 @@ def vital_signs(
     """
     items = vital_items(d_items, label_term)
     cols = ["subject_id", "hadm_id", "stay_id", "charttime", "itemid", "valuenum", "valueuom"]
-    out = _known_vital_events(chartevents, icustays, items, subject_id, cols).select(*VITAL_COLUMNS)
+    events = _of_known_stays(_vital_events(chartevents, items, subject_id, cols), icustays)
+    out = events.join(items, "itemid").select(*VITAL_COLUMNS)
     if ordered:
         out = out.orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("charttime"))
     return out
@@ -85,7 +88,7 @@ def vital_sign_stay_summary(chartevents: DataFrame, icustays: DataFrame, d_items
     """
     items = vital_items(d_items)
     cols = ["subject_id", "hadm_id", "stay_id", "itemid", "valuenum"]
-    events = _known_vital_events(chartevents, icustays, items.select("itemid"), None, cols)
+    events = _vital_events(chartevents, items, None, cols)
     stats = events.groupBy(*STAY_ITEM).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("valuenum").alias("n_values"),
@@ -93,7 +96,7 @@ def vital_sign_stay_summary(chartevents: DataFrame, icustays: DataFrame, d_items
         F.max("valuenum").alias("max_value"),
         F.avg("valuenum").alias("mean_value"),
     )
-    return stats.join(items, "itemid").select(
+    return _of_known_stays(stats, icustays).join(items, "itemid").select(
         *STAY_ITEM, "vital_type", "n_rows", "n_values", "min_value", "max_value", "mean_value"
     )
 
@@ -107,13 +110,13 @@ def first_vitals_per_stay(chartevents: DataFrame, icustays: DataFrame, d_items:
     """
     items = vital_items(d_items)
     cols = ["subject_id", "hadm_id", "stay_id", "itemid", "charttime", "valuenum"]
-    events = _known_vital_events(chartevents, icustays, items.select("itemid"), None, cols)
+    events = _vital_events(chartevents, items, None, cols)
     firsts = (
         events.where(F.col("valuenum").isNotNull())
         .groupBy(*STAY_ITEM)
         .agg(F.min(F.struct("charttime", "valuenum")).alias("first"))
     )
-    return firsts.join(items, "itemid").select(
+    return _of_known_stays(firsts, icustays).join(items, "itemid").select(
         *STAY_ITEM,
         "vital_type",
         F.col("first.charttime").alias("first_charttime"),
@@ -135,7 +138,7 @@ def vital_sign_quantiles_approx(
     """
     items = vital_items(d_items)
     cols = ["stay_id", "itemid", "valuenum"]
-    events = _known_vital_events(chartevents, icustays, items.select("itemid"), None, cols)
+    events = _of_known_stays(_vital_events(chartevents, items, None, cols), icustays)
     stats = (
         events.where(F.col("valuenum").isNotNull())
         .groupBy("itemid")
@@ -158,7 +161,7 @@ def vital_sign_unit_variants(chartevents: DataFrame, icustays: DataFrame, d_item
     """
     items = vital_items(d_items)
     cols = ["stay_id", "itemid", "valuenum", "valueuom"]
-    events = _known_vital_events(chartevents, icustays, items.select("itemid"), None, cols)
+    events = _of_known_stays(_vital_events(chartevents, items, None, cols), icustays)
     stats = events.groupBy("itemid", "valueuom").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("valuenum").alias("n_values"),

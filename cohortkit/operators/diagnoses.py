@@ -38,9 +38,6 @@ STAY_DIAGNOSIS_COLUMNS = [
     "long_title",
 ]
 
-# Estimates at or below this many patients are replaced by exact counts.
-EXACT_COUNT_LIMIT = 1000
-
 
 def titled_diagnoses(diagnoses: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
     """Diagnosis rows found in the dictionary by exact (code, version), with the title."""
@@ -202,39 +199,18 @@ def patients_per_diagnosis(diagnoses: DataFrame, dictionary: DataFrame) -> DataF
     )
 
 
-def distinct_patients_by_title_approx(
-    diagnoses: DataFrame,
-    dictionary: DataFrame,
-    rsd: float = 0.01,
-    exact_limit: int = EXACT_COUNT_LIMIT,
-) -> DataFrame:
-    """Approximate distinct patients per dictionary diagnosis, exact for small counts.
-
-    A HyperLogLog++ sketch per (code, version) is merged map-side, so the
-    shuffle carries one sketch per code and partition rather than the
-    (code, patient) pairs.  Codes whose estimate is at most ``exact_limit``
-    are recounted exactly from their own rows; their key set is bounded by the
-    dictionary.  The result is within a few ``rsd`` of the truth for common
-    codes and exact for rare ones.
+def distinct_patients_by_title_approx(diagnoses: DataFrame, dictionary: DataFrame, log2_bins: int = 14) -> DataFrame:
+    """Approximate distinct patients per dictionary diagnosis.
+
+    One HyperLogLog sketch per (code, version) is merged map-side, so the shuffle
+    carries a sketch per code and partition rather than the (code, patient) pairs.
+    With 2^14 bins the standard error is below 1 %; a few patients are counted exactly.
     """
-    diag = diagnoses.select(*DIAGNOSIS_KEY, "subject_id")
-    estimates = diag.groupBy(*DIAGNOSIS_KEY).agg(
-        F.approx_count_distinct("subject_id", rsd).alias("estimate")
-    )
-    rare = estimates.where(F.col("estimate") <= exact_limit).select(*DIAGNOSIS_KEY)
-    exact = (
-        diag.join(rare, DIAGNOSIS_KEY, "left_semi")
-        .groupBy(*DIAGNOSIS_KEY)
-        .agg(F.count_distinct("subject_id").alias("exact"))
+    counts = diagnoses.groupBy(*DIAGNOSIS_KEY).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", F.lit(log2_bins))).alias("n_subjects_approx")
     )
-    return (
-        estimates.join(exact, DIAGNOSIS_KEY, "left")
-        .join(dictionary.select(*DIAGNOSIS_KEY, "long_title"), DIAGNOSIS_KEY)
-        .select(
-            *DIAGNOSIS_KEY,
-            "long_title",
-            F.coalesce("exact", "estimate").cast("long").alias("n_subjects_approx"),
-        )
+    return counts.join(dictionary.select(*DIAGNOSIS_KEY, "long_title"), DIAGNOSIS_KEY).select(
+        *DIAGNOSIS_KEY, "long_title", F.coalesce("n_subjects_approx", F.lit(0)).cast("long").alias("n_subjects_approx")
     )
 
 

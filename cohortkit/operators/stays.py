@@ -1,37 +1,30 @@
-"""ICU stay sequences: readmission to intensive care after discharge from it.
-
-A patient's stays are ordered by entry time (ties by stay id); each stay's
-successor is the next one in that order.  Stays per patient are few (bounded
-by the patient's admissions), so ordering them per patient is cheap even for
-the busiest patient.
-"""
+"""ICU stay sequences: readmission to intensive care after discharge from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.time import MICROS_PER_DAY, hours_rounded, micros_between
 
 
 def icu_readmissions(icustays: DataFrame, within_days: int = 30) -> DataFrame:
-    """Stays followed by the patient's next ICU stay within ``within_days`` of discharge.
+    """Stays followed by another ICU stay of the patient within ``within_days`` of discharge.
 
-    One row per stay with a known discharge time whose successor starts at
-    most ``within_days`` days (24-hour periods) after it; an overlapping
-    successor (starting before the discharge) counts, with negative hours.
+    The follower is the patient's first stay that starts at or after the discharge
+    (ties by stay id), at most ``within_days`` 24-hour periods later.  Stays that
+    overlap the discharge are not readmissions.  Patients have few stays, so pairing
+    them per patient stays small.
     """
-    stays = icustays.select("subject_id", "hadm_id", "stay_id", "intime", "outtime")
-    w = Window.partitionBy("subject_id").orderBy(F.asc_nulls_last("intime"), F.asc_nulls_last("stay_id"))
-    nxt = stays.withColumn("next_stay_id", F.lead("stay_id").over(w)).withColumn(
-        "next_intime", F.lead("intime").over(w)
-    )
+    stays = icustays.select("subject_id", "hadm_id", "stay_id", "outtime").where("outtime IS NOT NULL")
+    later = icustays.select("subject_id", F.col("stay_id").alias("next_stay_id"), F.col("intime").alias("next_intime"))
     gap = micros_between("outtime", "next_intime")
-    return (
-        nxt.where(F.col("outtime").isNotNull() & F.col("next_stay_id").isNotNull())
-        .where(gap <= F.lit(within_days * MICROS_PER_DAY))
-        .select(
-            "subject_id", "hadm_id", "stay_id", "outtime", "next_stay_id", "next_intime",
-            hours_rounded("outtime", "next_intime").alias("hours_to_readmission"),
-        )
+    followers = stays.join(later, "subject_id").where(
+        gap.between(0, within_days * MICROS_PER_DAY) & (F.col("stay_id") != F.col("next_stay_id"))
+    )
+    first = followers.groupBy("subject_id", "hadm_id", "stay_id", "outtime").agg(
+        F.min(F.struct("next_intime", "next_stay_id")).alias("next")
     )
+    return first.select(
+        "subject_id", "hadm_id", "stay_id", "outtime", "next.next_stay_id", "next.next_intime"
+    ).withColumn("hours_to_readmission", hours_rounded("outtime", "next_intime"))

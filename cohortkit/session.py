@@ -57,20 +57,18 @@ def get_session(
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream progress and written extracts.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name storage that
-    every executor can reach.  Only when the session has none (local runs and
-    tests) is a fresh local folder created and registered as the checkpoint
-    directory.
+    This is ``spark.checkpoint.dir``, which must name storage that every executor can
+    reach.  A session with a local master may leave it unset and gets a fresh
+    temporary folder; on a cluster that is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="cohortkit-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
