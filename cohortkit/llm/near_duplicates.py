@@ -10,8 +10,9 @@ Equal texts are one text with several documents.  Within a bucket of texts that
 sketch, all are compared with one leader, the text that shares its sketches with most
 others: of many edited copies that is the original.  Those that are not like it are
 mostly different texts around one common passage.  They part into narrower buckets, of
-texts that share a second sketch too, and choose leaders there until none are left.  So
-no bucket is paired out, and none is held in one task.  Accepted links are joined into groups by alternating stars.
+texts that share a second sketch too, and choose leaders there, four times as many each
+time, until none are left.  So like texts are never paired out among themselves, and no
+bucket is held in one task.  Accepted links are joined into groups by alternating stars.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -198,22 +199,26 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     left = saved(shared.join(weight, "node").select("bucket", "node", "weight"), "buckets")
     tried = docs.sparkSession.createDataFrame([], "a long, b long, similar double")
-    narrowed = False
+    narrowed, n_leaders = False, 1
     while not left.isEmpty():
         # Only texts that still have something to be compared with travel on.
         open_texts = texts.join(left.select("node").distinct(), "node", "left_semi")
         texts = saved(open_texts.dropDuplicates(["node"]), "open-texts")
-        leaders = left.groupBy("bucket").agg(F.max(F.struct("weight", F.negative("node").alias("n"))).alias("top"))
-        asked = left.join(leaders.select("bucket", F.negative("top.n").alias("leader")), "bucket")
-        asked = saved(asked.where("node != leader"), "candidates")
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+        leaders = left.withColumn("place", rank).where(F.col("place") <= n_leaders)
+        leaders = saved(leaders.select("bucket", F.col("node").alias("leader"), F.col("weight").alias("top")), "leaders")
+        after = (F.col("weight") < F.col("top")) | ((F.col("weight") == F.col("top")) & (F.col("node") > F.col("leader")))
+        asked = saved(left.join(leaders, "bucket").where(after).drop("top"), "candidates")
         pairs = asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
         new = pairs.join(tried, ["a", "b"], "left_anti")
         compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
         tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
-        unlike = tried.where("similar = 0").select(F.col("a").alias("node"), F.col("b").alias("leader"))
-        left = _still_together(asked.join(unlike, ["node", "leader"]).select("bucket", "node", "weight"))
+        judged = asked.join(tried.select(F.col("a").alias("node"), F.col("b").alias("leader"), "similar"), ["node", "leader"])
+        unlike = judged.groupBy("bucket", "node", "weight").agg(F.max("similar").alias("most")).where("most = 0").drop("most")
+        led = leaders.select("bucket", F.col("leader").alias("node"))
+        left, n_leaders = _still_together(unlike.join(led, ["bucket", "node"], "left_anti")), 4 * n_leaders
         if not narrowed:
             other = shared.select("node", F.col("bucket").alias("second"))
             both = left.join(other, "node").where("bucket != second")
