@@ -9,16 +9,19 @@ pair in 10,000 agrees in none.
 Equal texts are one text with several documents.  Within a bucket of texts that share a
 sketch, all are compared with one leader, the text that shares its sketches with most
 others: of many edited copies that is the original.  Those that are not like it are
-mostly different texts around one common passage.  They part into narrower buckets, of
-texts that share a second sketch too, and choose leaders there, four times as many each
-time, until none are left.  So like texts are never paired out among themselves, and no
-bucket is held in one task.  Accepted links are joined into groups by alternating stars.
+mostly different texts around one common passage.  Where a bucket has such texts, its
+members part into new buckets by the rarest fifth of their shingles: like texts always
+share one of these, texts around a common passage seldom do.  They choose leaders there,
+sixteen times as many each time, until none are left.  So like texts are never paired out
+among themselves, and no bucket is held in one task.  Accepted links are joined into
+groups by alternating stars.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 SAMPLED = 4
+#: Shingles are counted in so many classes to tell rare ones from common ones.
+SHINGLE_CLASSES = 1 << 20
 _SEEDS = np.random.default_rng(12).integers(0, 2**63, (SKETCHES, 1), np.uint64)
 
 
@@ -144,6 +149,47 @@ def _sketch(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(sketch, "node long, bucket long")
 
 
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The labelled shingles of which two texts of similarity ``least`` share at least one.
+
+    Such texts have at least that part of their shingles in common.  So when all are
+    put in one order, here from rare to common, they also meet in what comes first.
+    Shingles that are alone in their class occur in no other text and are left out.
+    """
+    items = labelled(shingles)
+    seen = counts[items & np.uint64(SHINGLE_CLASSES - 1)]
+    first = np.lexsort((items, seen))[: len(items) - ceil(least * len(items) - 1e-9) + 1]
+    return items[first][seen[first] > 1].view(np.int64)
+
+
+def _rare_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` for the rarest shingles of each text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, total = WordHashes(), np.zeros(SHINGLE_CLASSES, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(total, labelled(words.shingles(text)) & np.uint64(SHINGLE_CLASSES - 1), 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["class", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    rows = counted.where("n > 1").toPandas()
+    counts = np.ones(SHINGLE_CLASSES, np.int64)
+    counts[rows["class"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            chosen = [rarest_shingles(words.shingles(t), shared.value) for t in batch.column(1).to_pylist()]
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(c) for c in chosen])
+            values = np.concatenate(chosen) if chosen else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(nodes)], names=["bucket", "node"])
+
+    return texts.select("node", "text").mapInArrow(choose, "bucket long, node long")
+
+
 @F.pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     words = WordHashes()
@@ -206,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         texts = saved(open_texts.dropDuplicates(["node"]), "open-texts")
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
         leaders = left.withColumn("place", rank).where(F.col("place") <= n_leaders)
-        leaders = saved(leaders.select("bucket", F.col("node").alias("leader"), F.col("weight").alias("top")), "leaders")
+        leaders = leaders.select("bucket", F.col("node").alias("leader"), F.col("weight").alias("top"))
         after = (F.col("weight") < F.col("top")) | ((F.col("weight") == F.col("top")) & (F.col("node") > F.col("leader")))
         asked = saved(left.join(leaders, "bucket").where(after).drop("top"), "candidates")
         pairs = asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
@@ -217,13 +263,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
         judged = asked.join(tried.select(F.col("a").alias("node"), F.col("b").alias("leader"), "similar"), ["node", "leader"])
         unlike = judged.groupBy("bucket", "node", "weight").agg(F.max("similar").alias("most")).where("most = 0").drop("most")
-        led = leaders.select("bucket", F.col("leader").alias("node"))
-        left, n_leaders = _still_together(unlike.join(led, ["bucket", "node"], "left_anti")), 4 * n_leaders
-        if not narrowed:
-            other = shared.select("node", F.col("bucket").alias("second"))
-            both = left.join(other, "node").where("bucket != second")
-            key_of_both = F.xxhash64(F.least("bucket", "second"), F.greatest("bucket", "second"))
-            left, narrowed = _still_together(both.select(key_of_both.alias("bucket"), "node", "weight").distinct()), True
+        if narrowed:
+            led = leaders.select("bucket", F.col("leader").alias("node"))
+            left = unlike.join(led, ["bucket", "node"], "left_anti")
+        else:
+            mixed = shared.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
+            rare = saved(_rare_buckets(texts.join(mixed, "node", "left_semi")), "rare-shingles")
+            left, narrowed = rare.join(weight, "node").select("bucket", "node", "weight"), True
+        left, n_leaders = _still_together(left), 16 * n_leaders
         left = saved(left, "buckets")
 
     groups = connected_groups(tried.where("similar > 0").select("a", "b"))
@@ -233,7 +280,6 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
-
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id of its group of near duplicates."""
     return near_duplicate_groups(documents(spark, folder))

@@ -5,10 +5,12 @@ import random
 import numpy as np
 
 from cohortkit.llm.near_duplicates import (
+    SHINGLE_CLASSES,
     SIMILARITY,
     aligned_similarity,
     connected_groups,
     near_duplicate_groups,
+    rarest_shingles,
 )
 
 
@@ -65,3 +67,16 @@ def test_groups_of_chains_and_empty_tables(spark, make_docs):
     got = {r.node: r.grp for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 41)}, **{i: 60 for i in range(100, 150)}}
     assert near_duplicate_groups(make_docs([])).count() == 0
+
+
+def test_like_texts_share_one_of_their_rarest_shingles():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(2, 50, SHINGLE_CLASSES)
+    for size in [1, 4, 5, 15, 40, 200]:
+        for _ in range(50):
+            a = rng.integers(0, 2**63, size, np.uint64)
+            b = a.copy()
+            changed = rng.choice(size, int(rng.integers(0, size // 9 + 1)), replace=False)
+            b[changed] = rng.integers(0, 2**63, len(changed), np.uint64)
+            if aligned_similarity(a, b):
+                assert np.intersect1d(rarest_shingles(a, counts), rarest_shingles(b, counts)).size
