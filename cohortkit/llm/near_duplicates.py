@@ -9,12 +9,13 @@ pair in 10,000 agrees in none.
 Equal texts are one text with several documents.  Within a bucket of texts that share a
 sketch, all are compared with one leader, the text that shares its sketches with most
 others: of many edited copies that is the original.  Those that are not like it are
-mostly different texts around one common passage.  Where a bucket has such texts, its
-members part into new buckets by the rarest fifth of their shingles: like texts always
-share one of these, texts around a common passage seldom do.  They choose leaders there,
-sixteen times as many each time, until none are left.  So like texts are never paired out
-among themselves, and no bucket is held in one task.  Accepted links are joined into
-groups by alternating stars.
+mostly different texts around one common passage.  Where links leave a bucket in several
+groups, its members part into new buckets by the rarest fifth of their shingles: like
+texts always share one of these, texts around a common passage seldom do.  They choose
+leaders there, sixteen times as many each time, and a bucket is done when all that are
+left in it are in one group.  So texts already linked are not compared again, every link
+between two groups is looked for, and no bucket is held in one task.  Accepted links are
+joined into groups by alternating stars.
 """
 
 from __future__ import annotations
@@ -219,10 +220,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _still_together(rest: DataFrame) -> DataFrame:
-    """The rows of buckets that still hold several texts."""
-    several = rest.groupBy("bucket").count().where("count > 1").select("bucket")
-    return rest.join(several, "bucket")
+def _still_apart(rest: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets whose texts are in several groups, with the group of each (``grp``)."""
+    placed = rest.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
+    several = placed.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
+    return placed.join(several.where("low < high").select("bucket"), "bucket")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -243,8 +245,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sizes = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = saved(sketched.join(sizes, "bucket"), "shared-sketches")
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    left = saved(shared.join(weight, "node").select("bucket", "node", "weight"), "buckets")
+    left = saved(shared.join(weight, "node").select("bucket", "node", "weight", F.col("node").alias("grp")), "buckets")
     tried = docs.sparkSession.createDataFrame([], "a long, b long, similar double")
+    groups = docs.sparkSession.createDataFrame([], "node long, grp long")
     narrowed, n_leaders = False, 1
     while not left.isEmpty():
         # Only texts that still have something to be compared with travel on.
@@ -252,28 +255,26 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         texts = saved(open_texts.dropDuplicates(["node"]), "open-texts")
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
         leaders = left.withColumn("place", rank).where(F.col("place") <= n_leaders)
-        leaders = leaders.select("bucket", F.col("node").alias("leader"), F.col("weight").alias("top"))
+        leaders = leaders.select(
+            "bucket", F.col("node").alias("leader"), F.col("weight").alias("top"), F.col("grp").alias("led")
+        )
         after = (F.col("weight") < F.col("top")) | ((F.col("weight") == F.col("top")) & (F.col("node") > F.col("leader")))
-        asked = saved(left.join(leaders, "bucket").where(after).drop("top"), "candidates")
-        pairs = asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+        asked = left.join(leaders, "bucket").where(after & (F.col("grp") != F.col("led")))
+        pairs = saved(asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "candidates")
         new = pairs.join(tried, ["a", "b"], "left_anti")
         compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
         tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
-        judged = asked.join(tried.select(F.col("a").alias("node"), F.col("b").alias("leader"), "similar"), ["node", "leader"])
-        unlike = judged.groupBy("bucket", "node", "weight").agg(F.max("similar").alias("most")).where("most = 0").drop("most")
+        groups = saved(connected_groups(tried.where("similar > 0").select("a", "b")), "groups")
         if narrowed:
-            led = leaders.select("bucket", F.col("leader").alias("node"))
-            left = unlike.join(led, ["bucket", "node"], "left_anti")
+            left = left.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         else:
-            mixed = shared.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
+            mixed = _still_apart(left.drop("grp"), groups).select("node").distinct()
             rare = saved(_rare_buckets(texts.join(mixed, "node", "left_semi")), "rare-shingles")
             left, narrowed = rare.join(weight, "node").select("bucket", "node", "weight"), True
-        left, n_leaders = _still_together(left), 16 * n_leaders
-        left = saved(left, "buckets")
+        left, n_leaders = saved(_still_apart(left.select("bucket", "node", "weight"), groups), "buckets"), 16 * n_leaders
 
-    groups = connected_groups(tried.where("similar > 0").select("a", "b"))
     group_id = F.coalesce("grp", "node")
     return (
         named.join(first, ["h1", "h2"]).join(groups, "node", "left").select(F.col("key").alias(key), group_id.alias("group_id"))

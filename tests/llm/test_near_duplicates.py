@@ -62,6 +62,24 @@ def test_planted_copies_are_grouped_and_others_are_not(make_docs):
     assert got == {i: smallest[g] for i, g in zip(ids, expected)}
 
 
+def test_much_copied_versions_joined_by_one_pair_are_one_group(make_docs):
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for g in range(12):
+        first = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(400)]
+        changed = rng.sample(range(8, 392, 8), 10)
+        mix = lambda places: [f"changed{i}" if i in places else w for i, w in enumerate(first)]
+        # Ten changes make texts unlike, and so do nine; only the pair in the middle has eight.
+        versions = [first, mix(changed)]
+        texts = versions + [[f"copy{k}", *version[1:]] for version in versions for k in range(24)]
+        texts += [["other", *mix(changed[:1])[1:]], [*mix(changed[:9])[:-1], "other"]]
+        for words in texts:
+            expected[len(rows)] = g * len(texts)
+            rows.append((len(rows), " ".join(words)))
+    got = {r.doc_id: r.group_id for r in near_duplicate_groups(make_docs(rows)).collect()}
+    assert got == expected
+
+
 def test_groups_of_chains_and_empty_tables(spark, make_docs):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(149, 60)]
     got = {r.node: r.grp for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}
