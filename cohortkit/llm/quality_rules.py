@@ -37,7 +37,7 @@ CONCENTRATION_STEPS = 3
 #: squared distance beyond which a text is rejected (normal data: one in a million).
 CHI2_MEDIAN = 3.357
 MAX_DISTANCE2 = 34.0
-#: Groups with fewer texts are estimated together.
+#: Groups with fewer texts are estimated together, or from all texts if they are still fewer.
 MIN_GROUP = 200
 
 
@@ -180,8 +180,9 @@ def apply_quality_rules(
     Its fields are the counts of `text_statistics`, ``base_failed``, ``distance2``
     (NULL for texts that failed the fixed limits) and ``kept``.  Repeated rows are
     judged alike.  NULL languages and sources form groups of their own.  Groups under
-    `MIN_GROUP` texts are estimated together; when even these are too few, their
-    texts are kept.  An existing column named ``quality_rules`` is replaced.
+    `MIN_GROUP` texts are estimated together; when even these are too few, their texts
+    are compared with the bulk of the whole table.  An existing column named
+    ``quality_rules`` is replaced.
     """
     carried = [c for c in (keep if keep is not None else docs.columns) if c != "quality_rules"]
     s = F.col("quality_rules")
@@ -194,11 +195,14 @@ def apply_quality_rules(
     ).withColumn("quality_rules", s.withField("base_failed", failed))
     measured = saved(measured, "text-statistics")
 
-    sizes = measured.where(~s["base_failed"]).groupBy("own").count()
-    large = saved(sizes.where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp")), "large-groups")
+    sizes = saved(measured.where(~s["base_failed"]).groupBy("own").count(), "group-sizes")
+    large = sizes.where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))
+    pooled = sizes.where(F.col("count") < MIN_GROUP).agg(F.sum("count")).first()[0] or 0
     grouped = measured.join(large, "own", "left").withColumn("grp", F.coalesce("grp", F.lit(0).cast("long")))
     points = grouped.where(~s["base_failed"]).select("grp", *(c.alias(n) for n, c in _features(s).items()))
-    fit = _robust_fit(points).where(F.col("n") >= MIN_GROUP)
+    if 0 < pooled < MIN_GROUP:
+        points = points.where("grp != 0").unionByName(points.withColumn("grp", F.lit(0).cast("long")))
+    fit = _robust_fit(points)
 
     names = [c.alias(n) for n, c in _features(s).items()]
     distance2 = F.when(~s["base_failed"], _distance2(F.col("centre"), F.col("factor")) / F.col("scale"))

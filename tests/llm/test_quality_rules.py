@@ -48,6 +48,20 @@ def test_outliers_go_and_the_bulk_stays(make_docs):
     assert all(got[i] for i in range(600)) and not any(got[1000 + i] for i in range(20))
 
 
+def test_outliers_of_small_groups_go_too(make_docs):
+    rng = random.Random(2)
+
+    def prose():
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(120))
+
+    for others in (100, 600):
+        rows = [(i, prose(), "en", "big") for i in range(others)]
+        rows += [(1000 + i, prose(), None, "rare") for i in range(10)]
+        rows += [(2000 + i, prose().replace(" ", "### "), None, "rare") for i in range(10)]
+        got = {r.doc_id: r.quality_rules.kept for r in apply_quality_rules(make_docs(rows)).collect()}
+        assert {i for i, kept in got.items() if not kept} == set(range(2000, 2010))
+
+
 def test_empty_table_and_clashing_columns(make_docs, spark):
     assert apply_quality_rules(make_docs([])).count() == 0
     odd = spark.range(3).selectExpr(
