@@ -1,17 +1,18 @@
 """Removal of byte strings that an earlier document already has, by bucketed suffixes.
 
 A suffix array of the whole corpus would list every position by the text that follows
-it; equal strings of 50 bytes are neighbours there.  Here the suffixes are sorted one
-bucket at a time, and most never enter a bucket:
+it; equal strings of 50 bytes are neighbours there.  To find equal strings their order does
+not matter, so here hashes of them are sorted, one bucket at a time, and most suffixes
+never enter a bucket:
 
 1. Long ties first.  Texts are cut where their content says so, and every run of
    cuts that spans more than a window is looked up whole.  Where a smaller document has
    the same run, all windows in it are settled.
-2. Cover samples.  The positions of a difference cover modulo 31 are ranked by the 20
-   bytes that follow.  Any two equal windows have such a position at the same distance
+2. Cover samples.  For the positions of a difference cover modulo 31, the 20 bytes that
+   follow are looked up in all texts.  Any two equal windows have such a position at the same distance
    from their starts, so a window without a sample that occurs elsewhere is unique.
-3. The suffixes that remain are sorted by their 50 bytes, bucket by bucket, and tied
-   ones compare document ids.
+3. The suffixes that remain are sorted by a hash of their 50 bytes, bucket by bucket,
+   and equal ones compare document ids.
 
 Documents lie in parts of bounded size and each step is one exchange between parts and
 buckets.  A part sends each distinct string once, in sorted order, and gets back one bit
