@@ -1,8 +1,8 @@
-"""ICU stay sequences: readmission to intensive care after discharge from it."""
+"""ICU stays in order: details per stay, and readmission after discharge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.time import MICROS_PER_DAY, hours_rounded, micros_between
@@ -28,3 +28,23 @@ def icu_readmissions(icustays: DataFrame, within_days: int = 30) -> DataFrame:
     return first.select(
         "subject_id", "hadm_id", "stay_id", "outtime", "next.next_stay_id", "next.next_intime"
     ).withColumn("hours_to_readmission", hours_rounded("outtime", "next_intime"))
+
+
+def icu_stay_details(icustays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every ICU stay with its admission, demographics and position among the patient's stays.
+
+    Stays are numbered from 1 by ``intime``, ties by ``stay_id``.  Columns of a missing
+    admission or patient are NULL; ``age_admission`` is then NULL too.
+    """
+    order = Window.partitionBy("subject_id").orderBy("intime", "stay_id")
+    age = F.col("anchor_age") + F.year("admittime") - F.col("anchor_year")
+    return (
+        icustays.withColumn("stay_number", F.row_number().over(order))
+        .join(patients.select("subject_id", "gender", "dod", "anchor_age", "anchor_year"), "subject_id", "left")
+        .join(admissions.select("hadm_id", "admittime", "dischtime", "race", "hospital_expire_flag"), "hadm_id", "left")
+        .select(
+            "subject_id", "hadm_id", "stay_id", "first_careunit", "last_careunit", "intime", "outtime", "los",
+            "admittime", "dischtime", "race", "hospital_expire_flag", "gender", "dod",
+            age.cast("int").alias("age_admission"), "stay_number",
+        )
+    )

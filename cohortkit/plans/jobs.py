@@ -13,7 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import charting, demographics, diagnoses, mortality, stays, ventilation
+from cohortkit.operators import (
+    charting,
+    cleaning,
+    demographics,
+    diagnoses,
+    features,
+    locations,
+    matching,
+    mortality,
+    stays,
+    ventilation,
+)
 from cohortkit.operators.episodes import gap_episodes
 from cohortkit.plans import reports
 from cohortkit.session import run_folder
@@ -235,6 +246,38 @@ def vital_sign_unit_variants(spark: SparkSession, folder: str) -> DataFrame:
     return charting.vital_sign_unit_variants(t.chartevents, t.icustays, t.d_items)
 
 
+def vital_sign_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stay and vital-sign item: error codes and values outside the plausible range, for cleaning reports."""
+    t = tables(spark, folder)
+    return cleaning.vital_sign_outliers(t.chartevents, t.icustays, t.d_items, t.d_item_limits)
+
+
+def _clean_vitals(t: ClinicalTables, icustays: DataFrame | None) -> DataFrame:
+    return cleaning.clean_vital_signs(t.chartevents, icustays, t.d_items, t.d_item_limits, t.d_units)
+
+
+def vital_signs_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean vital signs summarised per care unit in which they were charted."""
+    t = tables(spark, folder)
+    return locations.vital_signs_by_location(_clean_vitals(t, t.icustays), t.transfers)
+
+
+def vital_signs_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless hourly series of the main vital signs of each stay, for time-series models."""
+    t = tables(spark, folder)
+    return features.vital_signs_hourly(_clean_vitals(t, None), t.icustays)
+
+
+def first_day_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ICU stay with its first day's features and 30-day outcome, written as an extract."""
+    t = tables(spark, folder)
+    out = features.first_day_features(
+        t.icustays, t.patients, demographics.admission_ages(t.patients, t.admissions, ordered=False),
+        _mortality(t, ordered=False, limit_days=30), t.chartevents, t.d_items, t.d_item_limits, t.d_units,
+    )
+    return _write_and_read(spark, out, "first_day_features")
+
+
 def icu_readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
     """ICU stays followed by the patient's next ICU stay within 30 days of discharge."""
     return stays.icu_readmissions(tables(spark, folder).icustays, 30)
@@ -293,6 +336,12 @@ def ventilation_hours_by_careunit(spark: SparkSession, folder: str) -> DataFrame
     return ventilation.ventilation_hours_by_careunit(_episodes(t, "gap", ordered=False), t.icustays)
 
 
+def ventilation_hours_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-rule ventilation hours of each stay, split over the care units where they were spent."""
+    t = tables(spark, folder)
+    return locations.ventilation_hours_by_location(_episodes(t, "gap", ordered=False), t.transfers)
+
+
 def event_sessions_14h(spark: SparkSession, folder: str) -> DataFrame:
     """Gap episodes (14 hours) per user over the generic ``events`` table."""
     events = read_table(spark, f"{folder.rstrip('/')}/events.parquet", "events", EVENTS)
@@ -386,6 +435,23 @@ def ventilated_stay_mortality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sepsis_matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sepsis patient's first cohort stay with a control of equal gender, age decade and first care unit."""
+    t = tables(spark, folder)
+    ages = demographics.admission_ages(t.patients, t.admissions, ordered=False)
+    known = (
+        t.icustays.select("subject_id", "hadm_id", "stay_id", "intime", "first_careunit")
+        .join(ages.select("hadm_id", F.floor(F.col("age_admission") / 10).cast("int").alias("age_decade")), "hadm_id")
+        .join(t.patients.select("subject_id", "gender"), "subject_id")
+    )
+    path = run_folder(spark, "matching-stays")
+    known.write.parquet(path)
+    return matching.matched_controls(
+        spark.read.schema(known.schema).parquet(path), _sepsis(t, ordered=False),
+        diagnoses.sepsis_admissions(t.diagnoses_icd, t.d_icd_diagnoses), ["gender", "first_careunit", "age_decade"],
+    )
+
+
 # -- tables ------------------------------------------------------------------
 
 

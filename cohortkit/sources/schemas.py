@@ -1,4 +1,4 @@
-"""Declared column types of the seven clinical tables.
+"""Declared column types of the clinical tables.
 
 Only the columns that some extract reads are declared; other source columns
 are ignored.  Identifiers are 64-bit, times carry no zone (TIMESTAMP_NTZ, so
@@ -36,6 +36,7 @@ ADMISSIONS = _struct(
     ("admittime", TIME),
     ("race", TEXT),
     ("hospital_expire_flag", SMALL_INT),
+    ("dischtime", TIME),
 )
 
 ICUSTAYS = _struct(
@@ -67,6 +68,7 @@ D_ITEMS = _struct(
     ("itemid", ID),
     ("label", TEXT),
     ("category", TEXT),
+    ("unitname", TEXT),
 )
 
 CHARTEVENTS = _struct(
@@ -93,15 +95,42 @@ CLINICAL_SCHEMAS: dict[str, T.StructType] = {
     "chartevents": CHARTEVENTS,
 }
 
-# Keys each table is expected to hold once (used by the quality report).
-TABLE_KEYS: dict[str, tuple[str, ...]] = {
-    "patients": ("subject_id",),
-    "admissions": ("hadm_id",),
-    "icustays": ("stay_id",),
-    "d_icd_diagnoses": ("icd_code", "icd_version"),
-    "d_items": ("itemid",),
+TRANSFERS = _struct(
+    ("transfer_id", ID),
+    ("subject_id", ID),
+    ("hadm_id", ID),
+    ("eventtype", TEXT),
+    ("careunit", TEXT),
+    ("intime", TIME),
+    ("outtime", TIME),
+)
+
+D_ITEM_LIMITS = _struct(
+    ("itemid", ID),
+    ("low_value", REAL),
+    ("high_value", REAL),
+)
+
+D_UNITS = _struct(
+    ("unit_text", TEXT),
+    ("unit", TEXT),
+    ("factor", REAL),
+    ("shift", REAL),
+)
+
+# Tables that only some extracts need: moves between care units, and the
+# dictionaries for cleaning charted values.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "transfers": TRANSFERS,
+    "d_item_limits": D_ITEM_LIMITS,
+    "d_units": D_UNITS,
 }
 
+# The part of the hospital's records that each table belongs to.  Copies of the
+# records usually keep the two parts in two folders, databases or schemas.
+ICU_TABLES = ("icustays", "chartevents", "d_items", "d_item_limits", "d_units")
+HOSPITAL_TABLES = ("patients", "admissions", "diagnoses_icd", "d_icd_diagnoses", "transfers")
+
 # Generic keyed event stream used by the episode rule outside charting.
 EVENTS = _struct(
     ("event_id", ID),

@@ -1,11 +1,13 @@
 """Loading the clinical tables with declared, checked column types.
 
-``ClinicalTables`` is a lazy bundle of the seven tables.  A table is read the
+``ClinicalTables`` is a lazy bundle of the seven clinical tables and, where a
+source has them, the transfers and the dictionaries for cleaning.  A table is read the
 first time it is used, its columns are checked against the declared schema
 (missing columns and type mismatches fail with the table and column named),
 and only the declared columns are kept, so Parquet scans read nothing else.
 Tables can come from a folder of Parquet (or CSV) files, from catalog tables,
-from a JDBC database or from DataFrames already in hand.
+from a JDBC database or from DataFrames already in hand.  A source that keeps
+hospital tables and ICU tables in two places is named by ``two_places``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.sources.schemas import CLINICAL_SCHEMAS
+from cohortkit.sources.schemas import CLINICAL_SCHEMAS, FURTHER_SCHEMAS, HOSPITAL_TABLES, ICU_TABLES
+
+# Where tables lie: one folder, database or schema for all, or one per table name.
+Places = str | Mapping[str, str]
+
+
+def two_places(hospital: str, icu: str) -> dict[str, str]:
+    """Places of the tables of a source that keeps hospital and ICU tables apart."""
+    return dict.fromkeys(HOSPITAL_TABLES, hospital) | dict.fromkeys(ICU_TABLES, icu)
+
+
+def place_of(places: Places | None, name: str) -> str | None:
+    """The folder, database or schema of table ``name``; None if none is given at all."""
+    if places is None or isinstance(places, str):
+        return places
+    if name not in places:
+        raise KeyError(f"no place is given for table {name}")
+    return places[name]
 
 
 class SchemaMismatch(ValueError):
@@ -81,7 +100,7 @@ def read_table(
     cast under ANSI rules, so a malformed value fails the job instead of
     turning into NULL.
     """
-    expected = schema or CLINICAL_SCHEMAS[table]
+    expected = schema or {**CLINICAL_SCHEMAS, **FURTHER_SCHEMAS}[table]
     reader = spark.read.options(**(options or {}))
     if file_format == "parquet":
         key = _fingerprint(spark, path, table, expected)
@@ -108,7 +127,7 @@ def read_table(
 
 
 class ClinicalTables:
-    """The seven clinical tables, loaded lazily and checked once each.
+    """The clinical tables, loaded lazily and checked once each.
 
     ``loader(name)`` returns the raw DataFrame of one table; the bundle checks
     it against ``schemas[name]`` on first use and remembers the result.
@@ -124,7 +143,7 @@ class ClinicalTables:
     ) -> None:
         self.spark = spark
         self._loader = loader
-        self._schemas = dict(CLINICAL_SCHEMAS if schemas is None else schemas)
+        self._schemas = {**CLINICAL_SCHEMAS, **FURTHER_SCHEMAS} if schemas is None else dict(schemas)
         self._loaded: dict[str, DataFrame] = {}
 
     # -- constructors -------------------------------------------------------
@@ -133,26 +152,29 @@ class ClinicalTables:
     def from_files(
         cls,
         spark: SparkSession,
-        folder: str,
+        folder: Places,
         file_format: str = "parquet",
         layout: str = "{folder}/{name}.parquet",
         options: Mapping[str, str] | None = None,
     ) -> ClinicalTables:
-        """Tables stored as files, one path per table built from ``layout``."""
-        base = folder.rstrip("/")
+        """Tables stored as files, one path per table built from ``layout``.
+
+        ``folder`` is one folder for all tables or a folder per table (see ``two_places``).
+        """
 
         def load(name: str) -> DataFrame:
-            path = layout.format(folder=base, name=name)
+            path = layout.format(folder=place_of(folder, name).rstrip("/"), name=name)
             return read_table(spark, path, name, file_format=file_format, options=options)
 
         return cls(spark, load)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> ClinicalTables:
-        """Tables registered in the session catalog, optionally in one database."""
+    def from_catalog(cls, spark: SparkSession, database: Places | None = None) -> ClinicalTables:
+        """Tables registered in the session catalog, in one database or a database per table."""
 
         def load(name: str) -> DataFrame:
-            return spark.table(f"{database}.{name}" if database else name)
+            place = place_of(database, name)
+            return spark.table(f"{place}.{name}" if place else name)
 
         return cls(spark, load)
 
@@ -163,11 +185,16 @@ class ClinicalTables:
         url: str,
         num_slices: int = 8,
         properties: Mapping[str, str] | None = None,
+        schema: Places | None = None,
     ) -> ClinicalTables:
-        """Tables in a relational database, large ones read in parallel slices by patient."""
+        """Tables in a relational database, large ones read in parallel slices by patient.
+
+        ``schema`` names one database schema for all tables or a schema per table;
+        without it, the connection's own schema is read.
+        """
         from cohortkit.sources.database import database_tables
 
-        return database_tables(spark, url, num_slices, properties)
+        return database_tables(spark, url, num_slices, properties, schema)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> ClinicalTables:
@@ -214,6 +241,18 @@ class ClinicalTables:
     def chartevents(self) -> DataFrame:
         return self.table("chartevents")
 
+    @property
+    def transfers(self) -> DataFrame:
+        return self.table("transfers")
+
+    @property
+    def d_item_limits(self) -> DataFrame:
+        return self.table("d_item_limits")
+
+    @property
+    def d_units(self) -> DataFrame:
+        return self.table("d_units")
+
     # -- SQL and counts -----------------------------------------------------
 
     def register_views(self, names: Iterable[str] | None = None) -> None:

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("patients", "admissions", "icustays", "diagnoses_icd", "d_icd_diagnoses", "d_items", "chartevents", "events")
+TABLES = ("patients", "admissions", "icustays", "diagnoses_icd", "d_icd_diagnoses", "d_items", "chartevents", "events",
+          "transfers", "d_item_limits", "d_units")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

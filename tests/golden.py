@@ -115,7 +115,9 @@ CHARTEVENTS = [
 
 def golden_tables(spark) -> ClinicalTables:
     def frame(name, rows):
-        return spark.createDataFrame(rows, CLINICAL_SCHEMAS[name])
+        # Columns that no golden answer needs are left out of the rows above.
+        width = len(CLINICAL_SCHEMAS[name])
+        return spark.createDataFrame([(*r, *[None] * (width - len(r))) for r in rows], CLINICAL_SCHEMAS[name])
 
     events = [
         (s, h, st, ts(t), None, item, None, v, uom, None) for (s, h, st, t, item, v, uom) in CHARTEVENTS

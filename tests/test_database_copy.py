@@ -51,3 +51,17 @@ def test_slices_cover_every_row_once_and_split_the_hot_patient(spark):
     )
     assert sum(r["count"] for r in by_slice) == 102
     assert len(by_slice) >= 2 and max(r["count"] for r in by_slice) < 102
+
+
+def test_far_off_ids_leave_the_slices_balanced(spark):
+    url = f"jdbc:derby:memory:far_{uuid.uuid4().hex[:8]};create=true"
+    t0 = dt.datetime(2150, 3, 1)
+    ids = [-(2**61), *range(1_000_000, 1_000_400), 2**62]
+    rows = [(i, 1, 1, t0, None, 1, None, None, None, None) for i in ids]
+    options = {"url": url, "dbtable": "icu.chartevents", "driver": DRIVER}
+    spark.createDataFrame(rows, CHARTEVENTS).write.format("jdbc").options(**options).save()
+
+    copied = database.read_sliced(spark, url, "chartevents", 8, split_column="itemid", schema="icu")
+    sizes = [r["count"] for r in copied.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) <= 2 * len(ids) / 8
+    assert sorted(r.subject_id for r in copied.select("subject_id").collect()) == ids
