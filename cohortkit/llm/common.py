@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,36 @@ def words_of(text: Column) -> Column:
     )
 
 
+#: For `bytes.translate`: ASCII letters in lower case, digits and all bytes beyond ASCII
+#: as they are, and everything else a space.
+_TERM_BYTES = bytes(
+    b if b > 127 or chr(b).isdigit() else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)
+)
+
+
+def terms_of(text: bytes | None) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters of a UTF-8 text; only A-Z change case."""
+    return (text or b"").translate(_TERM_BYTES).split()
+
+
+def items_in_blocks(items: DataFrame, most_bytes: int = 32_000_000) -> Iterator[dict[object, list[list[bytes]]]]:
+    """Blocks of items, each as item id to the terms of its texts, for indexes that every task gets.
+
+    Rows that share an ``item_id`` are one item.  A block holds at most ``most_bytes``
+    of text, or one item, so what is sent to the tasks at once doesn't grow with the table.
+    """
+    block, size = {}, 0
+    rows = items.select("item_id", F.col("text").cast("binary").alias("text")).orderBy("item_id")
+    for item, text in rows.toLocalIterator():
+        if size + len(text or b"") > most_bytes and block and item not in block:
+            yield block
+            block, size = {}, 0
+        block.setdefault(item, []).append(terms_of(text))
+        size += len(text or b"")
+    if block:
+        yield block
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
