@@ -17,12 +17,11 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import documents
+from cohortkit.llm.common import documents, saved
 
 WINDOW = 4096
 END_ID = 2
@@ -126,12 +125,12 @@ def cut_documents(
             )
             row = batch.column(batch.schema.get_field_index("__row")).take(table.column(0))
             columns = [row, *table.columns[1 : None if with_ids else -1]]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", *schema.names[1 : None if with_ids else -1]])
+            yield pa.RecordBatch.from_arrays(columns, names=["__row", *schema.names[1 : None if with_ids else -1]])
 
     source = docs.select(F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in kept)).alias("__row"), F.col(text).alias("__text"))
     row_type = source.schema["__row"].dataType.simpleString()
-    out = source.mapInArrow(cut, f"row {row_type}, {PIECES}" + ", ids binary" * with_ids)
-    return out.select(*(F.col("row")[c].alias(c) for c in kept if c not in out.columns), *out.columns[1:])
+    out = source.mapInArrow(cut, f"__row {row_type}, {PIECES}" + ", ids binary" * with_ids)
+    return out.select(*(F.col("__row")[c].alias(c) for c in kept if c not in out.columns), *out.columns[1:])
 
 
 def divide(lengths: np.ndarray, n_windows: int) -> np.ndarray:
@@ -170,24 +169,34 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id", window: int = WINDOW) ->
     """``pieces`` plus ``sequence_id`` and ``sequence_offset``, its place in that sequence.
 
     Every piece must fit a window.  Rows equal in every column are placed like any others.
+    Pieces are stored once in the shared work folder, since they are counted before they
+    are packed and cutting texts into tokens is the larger part of the work.
     """
-    n_blocks = 1 + pieces.count() // BLOCK_PIECES
-    block = F.pmod(F.xxhash64(key, "piece_start", "ids_crc32"), F.lit(n_blocks))
+    # Copies of a text without a key are told apart by their place, to be dealt like others.
+    place = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    dealt = saved(pieces.withColumn("__deal", F.xxhash64(key, "piece_start", "ids_crc32", place)), "pieces")
+    n_blocks = 1 + dealt.count() // BLOCK_PIECES
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
+    def pack(group: pa.Table) -> pa.Table:
         lengths = group["piece_length"].to_numpy()
-        at = np.full(len(group), -1, np.int64)
+        at = np.full(len(lengths), -1, np.int64)
         part = lengths < window
         if part.any():
             at[part] = fill_windows(lengths[part], window)
         at[~part] = at.max() + 1 + np.arange((~part).sum())
-        group["sequence_id"] = group.pop("block") * (1 << 32) + at
-        group["sequence_offset"] = group.groupby("sequence_id")["piece_length"].cumsum() - group["piece_length"]
-        return group
+        order = np.argsort(at, kind="stable")
+        before = np.cumsum(lengths[order]) - lengths[order]
+        first = np.searchsorted(at[order], at[order])
+        offset = np.empty_like(at)
+        offset[order] = before - before[first]
+        sequence = group["__deal"].to_numpy() * (1 << 32) + at
+        return group.drop_columns("__deal").append_column("sequence_id", pa.array(sequence)).append_column(
+            "sequence_offset", pa.array(offset)
+        )
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = pieces.withColumn("block", block).groupBy("block")
-    return placed.applyInPandas(pack, f"{fields}, sequence_id long, sequence_offset long")
+    blocks = dealt.withColumn("__deal", F.pmod("__deal", F.lit(n_blocks))).groupBy("__deal")
+    return blocks.applyInArrow(pack, f"{fields}, sequence_id long, sequence_offset long")
 
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

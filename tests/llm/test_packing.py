@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from cohortkit.llm.packing import VOCABULARY, WordIds, divide, fill_windows, pack_texts
+from cohortkit.llm.packing import VOCABULARY, WordIds, cut_documents, divide, fill_windows, pack_pieces, pack_texts
 
 
 def path():
@@ -64,3 +64,18 @@ def test_every_id_lies_in_one_piece(make_docs):
 
 def test_empty_table(make_docs):
     assert pack_texts(make_docs([])).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(make_docs):
+    ids = [2**60 + 1, 2**60 + 3, None, None, -(2**62) - 1]
+    packed = pack_texts(make_docs([(i, "some words") for i in ids])).collect()
+    assert sorted(str(r.doc_id) for r in packed) == sorted(map(str, ids))
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(ids)
+
+
+def test_columns_of_any_name_stay(make_docs):
+    docs = make_docs([(1, "a b"), (2, None)]).withColumnRenamed("lang", "row").withColumnRenamed("source", "block")
+    pieces = cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    packed = pack_pieces(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "sequence_offset"]
+    assert {(r.row, r.block) for r in packed.collect()} == {("en", "web")}
