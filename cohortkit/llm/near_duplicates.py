@@ -175,9 +175,9 @@ def _rare_buckets(texts: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["class", "n"])
 
     counted = texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
-    rows = counted.where("n > 1").toPandas()
+    rows = counted.where("n > 1").toArrow()  # as columns; a million row objects would fill the driver
     counts = np.ones(SHINGLE_CLASSES, np.int64)
-    counts[rows["class"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    counts[rows["class"].to_numpy()] = rows["n"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
