@@ -60,7 +60,7 @@ def _of_known_stays(rows: DataFrame, icustays: DataFrame) -> DataFrame:
 
 def vital_signs(
     chartevents: DataFrame,
-    icustays: DataFrame,
+    icustays: DataFrame | None,
     d_items: DataFrame,
     subject_id: int | None = None,
     label_term: str | None = None,
@@ -70,11 +70,14 @@ def vital_signs(
 
     NULL values, error codes, unit variants and repeated rows pass through.
     ``subject_id`` (0 is a real id) and ``label_term`` (a LIKE pattern on the
-    item label) narrow the result.
+    item label) narrow the result.  With ``icustays=None`` stays aren't checked, for
+    callers that join known stays anyway.
     """
     items = vital_items(d_items, label_term)
     cols = ["subject_id", "hadm_id", "stay_id", "charttime", "itemid", "valuenum", "valueuom"]
-    events = _of_known_stays(_vital_events(chartevents, items, subject_id, cols), icustays)
+    events = _vital_events(chartevents, items, subject_id, cols)
+    if icustays is not None:
+        events = _of_known_stays(events, icustays)
     out = events.join(items, "itemid").select(*VITAL_COLUMNS)
     if ordered:
         out = out.orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("charttime"))

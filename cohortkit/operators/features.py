@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.spread import join_spread
 from cohortkit.functions.text import VENTILATION_LABEL_PATTERN, VITAL_SIGNS_CATEGORY_PATTERN, contains_term, ilike
 from cohortkit.functions.time import MICROS_PER_HOUR, micros_between
-from cohortkit.operators.cleaning import items_with_limits, with_standard_values
+from cohortkit.operators.cleaning import with_items, with_standard_values
 
 # The main vital signs and what their item labels contain, in any case.
 MAIN_SIGNS = {"heart_rate": "heart rate", "mean_bp": "bp mean", "spo2": "spo2", "temperature": "temperature"}
@@ -69,12 +69,13 @@ def first_day_features(
     ``clean_vital_signs``; ``ventilated`` tells whether a ventilator item was charted.
     Both come from one pass over the chart events, and repeated events change nothing.
     """
-    items = items_with_limits(d_items, d_item_limits).select(
-        "*",
+    items = d_items.select(
+        "itemid", F.col("label").alias("vital_type"), "unitname",
         F.coalesce(ilike("category", VITAL_SIGNS_CATEGORY_PATTERN), F.lit(False)).alias("_vital"),
-        ilike("vital_type", VENTILATION_LABEL_PATTERN).alias("_ventilation"),
+        ilike("label", VENTILATION_LABEL_PATTERN).alias("_ventilation"),
     ).where("_vital OR _ventilation")
-    events = chartevents.select("stay_id", "charttime", "itemid", "valuenum", "valueuom").join(items, "itemid")
+    events = chartevents.select("stay_id", "charttime", "itemid", "valuenum", "valueuom")
+    events = with_items(events, items, d_item_limits)
     rows = join_spread(events, icustays.select("stay_id", "intime"), "stay_id", ["charttime", "itemid"])
     since = micros_between("intime", "charttime")
     first_day = rows.where((since >= 0) & (since < hours * MICROS_PER_HOUR))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.functions.spread import join_spread
 from cohortkit.sources.tables import ClinicalTables
 
 # (table, check) pairs reported by ``validate_tables``, in report order.
@@ -73,28 +74,22 @@ def orphans(df: DataFrame, parent: DataFrame, keys: Sequence[str], parent_keys:
 def row_checks(
     df: DataFrame, table: str, references: Sequence[tuple[str, DataFrame, Sequence[str]]]
 ) -> DataFrame:
-    """Repeated rows and broken references of one table, found in a single shuffle.
+    """Repeated rows and broken references of one table; returns the tagged failing rows.
 
-    ``references`` lists (check name, parent table, key columns).  Each parent
-    key set is attached by a left join (broadcast when small), then the rows
-    are counted per distinct row and flags; every copy beyond the first is a
-    ``duplicate_row`` failure and every copy with a missing parent fails that
-    reference's check.  Returns the tagged failing rows.
+    ``references`` lists (check name, parent table, key columns).  Rows are first counted
+    per distinct row: every copy beyond the first is a ``duplicate_row`` failure, and every
+    copy without a parent fails that reference's check.  Only distinct rows meet the
+    parents, and those of a frequent key are spread over several tasks.
     """
     cols = df.columns
-    flagged = df
-    flags = []
-    for i, (_, parent, keys) in enumerate(references):
-        flag = f"_known_{i}"
-        known = parent.select(*keys).distinct().withColumn(flag, F.lit(True))
-        flagged = flagged.join(known, list(keys), "left")
-        flags.append(flag)
-    counted = flagged.groupBy(*cols, *flags).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies").cast("int")
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    copies = F.col("_copies")
     none = F.array().cast("array<string>")
-    checks = [F.when(copies > 1, F.array_repeat(F.lit("duplicate_row"), copies - 1)).otherwise(none)]
-    for (name, _, _), flag in zip(references, flags):
-        checks.append(F.when(F.col(flag).isNull(), F.array_repeat(F.lit(name), copies)).otherwise(none))
+    checks = [F.array_repeat(F.lit("duplicate_row"), copies - 1)]
+    for i, (name, parent, keys) in enumerate(references):
+        known = parent.select(*keys).distinct().withColumn(f"_known_{i}", F.lit(True))
+        counted = join_spread(counted, known, list(keys), cols, "left")
+        checks.append(F.when(F.col(f"_known_{i}").isNull(), F.array_repeat(F.lit(name), copies)).otherwise(none))
     exploded = counted.select(*cols, F.explode(F.concat(*checks)).alias("check_name"))
     row = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
     return exploded.select(F.lit(table).alias("table_name"), "check_name", row.alias("row"))
@@ -141,22 +136,25 @@ def quality_report(spark: SparkSession, failed: DataFrame) -> DataFrame:
 
 
 def chartevent_dispositions(chartevents: DataFrame, icustays: DataFrame, d_items: DataFrame) -> DataFrame:
-    """Every chart event row with its disposition, in one shuffle.
+    """Every chart event row with its disposition.
 
     ``disposition`` is ``clean`` for the first copy of each distinct row of a
     known stay and item, ``repeat`` for its further copies, and otherwise
     ``orphan_stay`` (unknown stay) or ``unknown_item`` (known stay, unknown
     item).  Each input row appears exactly once, values unchanged.
+
+    Copies are counted first, so that long notes are moved once.  The distinct rows of a
+    very long stay are then looked up in several tasks.
     """
     cols = chartevents.columns
+    counted = chartevents.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     stays = icustays.select("stay_id").distinct().withColumn("_stay_known", F.lit(True))
     items = d_items.select("itemid").distinct().withColumn("_item_known", F.lit(True))
-    flagged = chartevents.join(stays, "stay_id", "left").join(items, "itemid", "left")
-    counted = flagged.groupBy(*cols, "_stay_known", "_item_known").agg(F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies").cast("int")
+    flagged = join_spread(counted, stays, "stay_id", ["charttime", "itemid", "value"], "left").join(items, "itemid", "left")
+    copies = F.col("_copies")
     dispositions = (
         F.when(F.col("_stay_known").isNull(), F.array_repeat(F.lit("orphan_stay"), copies))
         .when(F.col("_item_known").isNull(), F.array_repeat(F.lit("unknown_item"), copies))
         .otherwise(F.concat(F.array(F.lit("clean")), F.array_repeat(F.lit("repeat"), copies - 1)))
     )
-    return counted.select(*cols, F.explode(dispositions).alias("disposition"))
+    return flagged.select(*cols, F.explode(dispositions).alias("disposition"))

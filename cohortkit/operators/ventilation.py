@@ -111,16 +111,14 @@ def ventilation_mode_comparison(chartevents: DataFrame, d_items: DataFrame, mate
     events = ventilation_events(chartevents, d_items)
     if materialize_events:
         events = materialize(events)
-    shifted = episode_totals(episodes_of_events(events, "shifted", ordered=False), "parity_")
-    gap = episode_totals(episodes_of_events(events, "gap", ordered=False), "gap_")
-    both = shifted.join(gap, STAY_KEY, "full")
-    return both.select(
-        *STAY_KEY,
-        F.coalesce("parity_episodes", F.lit(0).cast("long")).alias("parity_episodes"),
-        F.coalesce("parity_hours", F.lit(0.0)).alias("parity_hours"),
-        F.coalesce("gap_episodes", F.lit(0).cast("long")).alias("gap_episodes"),
-        F.coalesce("gap_hours", F.lit(0.0)).alias("gap_hours"),
-    )
+    none = {"parity_episodes": F.lit(0), "parity_hours": F.lit(0.0), "gap_episodes": F.lit(0), "gap_hours": F.lit(0.0)}
+    totals = [
+        episode_totals(episodes_of_events(events, rule, ordered=False), prefix)
+        for rule, prefix in (("shifted", "parity_"), ("gap", "gap_"))
+    ]
+    # Added up rather than joined, so that a stay with a NULL key part still meets itself.
+    both = [t.select(*STAY_KEY, *[c if c in t.columns else zero.alias(c) for c, zero in none.items()]) for t in totals]
+    return both[0].unionByName(both[1]).groupBy(*STAY_KEY).agg(*[F.sum(c).alias(c) for c in none])
 
 
 def ventilation_hours_by_careunit(episodes: DataFrame, icustays: DataFrame) -> DataFrame:

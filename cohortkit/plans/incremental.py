@@ -1,13 +1,9 @@
 """Keeping a stored sepsis cohort current as diagnosis rows arrive.
 
-``CohortStore`` keeps, below one root folder, every diagnosis batch it has
-received and a versioned cohort table.  Merging a batch recomputes the cohort
-only for the admissions the batch touches (over all their diagnoses received
-so far), then writes the next version as the untouched rows of the previous
-version plus the recomputed ones: stays are inserted, replaced or removed, and
-no stay appears twice.  Versions are never changed once written, so readers
-of the current version are never disturbed; a merge that stops midway is
-simply run again.
+``CohortStore`` keeps the diagnoses received so far and the cohort, both in buckets by
+admission.  Merging a batch reads and rewrites only the buckets of the admissions it
+touches: their stays are inserted, replaced or removed, and no stay appears twice.
+Readers see a merge whole or not at all, and one that stops midway is simply run again.
 """
 
 from __future__ import annotations
@@ -15,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.diagnoses import sepsis_cohort
-from cohortkit.sources.sinks import complete_versions, write_extract
-from cohortkit.sources.tables import check_schema
+from cohortkit.sources.buckets import BucketStore
 from cohortkit.sources.schemas import DIAGNOSES_ICD
+from cohortkit.sources.tables import check_schema
 
 
 class CohortStore:
@@ -29,41 +25,27 @@ class CohortStore:
         root: str,
         icustays: DataFrame,
         dictionary: DataFrame,
+        buckets: int = 64,
         **cohort_options: object,
     ) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.icustays = icustays
         self.dictionary = dictionary
         self.options = cohort_options
+        empty = spark.createDataFrame([], DIAGNOSES_ICD)
+        schema = self._cohort(empty, icustays).schema
+        self._diagnoses = BucketStore(spark, f"{root.rstrip('/')}/diagnoses", DIAGNOSES_ICD, ["hadm_id"], buckets)
+        self._stays = BucketStore(spark, f"{root.rstrip('/')}/cohort", schema, ["hadm_id"], buckets)
 
-    # -- folders ------------------------------------------------------------
-
-    def _versions(self, kind: str) -> list[int]:
-        return complete_versions(self.spark, f"{self.root}/{kind}")
-
-    def _read(self, kind: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{kind}/v{version:06d}")
+    def _cohort(self, diagnoses: DataFrame, stays: DataFrame) -> DataFrame:
+        return sepsis_cohort(stays, diagnoses, self.dictionary, ordered=False, **self.options)
 
-    def received(self, up_to: int | None = None) -> DataFrame | None:
-        """Every diagnosis row received so far (or up to batch ``up_to``)."""
-        versions = [v for v in self._versions("diagnoses") if up_to is None or v <= up_to]
-        if not versions:
-            return None
-        paths = [f"{self.root}/diagnoses/v{v:06d}" for v in versions]
-        return check_schema(self.spark.read.parquet(*paths), DIAGNOSES_ICD, "diagnoses_icd")
+    def received(self) -> DataFrame:
+        """Every diagnosis row received so far."""
+        return self._diagnoses.read()
 
     def current(self) -> DataFrame:
-        """The latest cohort version."""
-        versions = self._versions("cohort")
-        if not versions:
-            raise FileNotFoundError(f"no cohort stored under {self.root}")
-        return self._read("cohort", versions[-1])
-
-    # -- updates ------------------------------------------------------------
-
-    def _cohort(self, diagnoses: DataFrame, stays: DataFrame) -> DataFrame:
-        return sepsis_cohort(stays, diagnoses, self.dictionary, ordered=False, **self.options)
+        """The cohort over all diagnoses received so far."""
+        return self._stays.read()
 
     def initialize(self, diagnoses: DataFrame) -> DataFrame:
         """Store the first load and the cohort computed over it (batch number 1)."""
@@ -72,24 +54,16 @@ class CohortStore:
     def merge(self, batch: DataFrame, batch_number: int | None = None) -> DataFrame:
         """Merge further diagnosis rows; returns the new current cohort.
 
-        With ``batch_number``, running the same merge again (for instance after
-        a stop midway) neither stores the rows twice nor redoes finished work.
+        With ``batch_number``, which counts up, running the same merge again (for instance
+        after a stop midway) neither stores the rows twice nor redoes finished work.
         """
-        batch = check_schema(batch, DIAGNOSES_ICD, "diagnoses_icd")
-        received = self._versions("diagnoses")
-        version = batch_number if batch_number is not None else (received or [0])[-1] + 1
-        if version not in received:
-            write_extract(batch, f"{self.root}/diagnoses", f"v{version:06d}")
-        if version in self._versions("cohort"):
+        number = batch_number if batch_number is not None else self._diagnoses.number + 1
+        if number <= self._stays.number:
             return self.current()
-        touched = self._read("diagnoses", version).select("hadm_id").distinct()
-        everything = self.received(up_to=version)
-        stays = self.icustays.join(touched, "hadm_id", "left_semi")
-        recomputed = self._cohort(everything.join(touched, "hadm_id", "left_semi"), stays)
-        earlier = [v for v in self._versions("cohort") if v < version]
-        if earlier:
-            previous = self._read("cohort", earlier[-1])
-            kept = previous.join(touched, "hadm_id", "left_anti").select(*previous.columns)
-            recomputed = kept.unionByName(recomputed)
-        write_extract(recomputed, f"{self.root}/cohort", f"v{version:06d}")
+        batch = check_schema(batch, DIAGNOSES_ICD, "diagnoses_icd")
+        touched = self._diagnoses.touched(batch)
+        if number > self._diagnoses.number:
+            self._diagnoses.replace(self._diagnoses.read(touched).unionByName(batch), touched, number)
+        stays = self.icustays.where(self._stays.bucket().isin(touched))
+        self._stays.replace(self._cohort(self._diagnoses.read(touched), stays), touched, number)
         return self.current()

@@ -287,7 +287,8 @@ def diagnosis_cohort_vitals(spark: SparkSession, folder: str) -> DataFrame:
     """Vital signs of the stays found by the 'kidney' diagnosis search, each once."""
     t = tables(spark, folder)
     stays = _stays_by_diagnosis(t, KIDNEY, ordered=False)
-    return reports.cohort_vitals(stays, _vitals(t, ordered=False))
+    # The search finds known stays only, so the vital signs needn't look them up too.
+    return reports.cohort_vitals(stays, charting.vital_signs(t.chartevents, None, t.d_items, ordered=False))
 
 
 # -- ventilation -------------------------------------------------------------

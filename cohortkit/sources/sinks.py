@@ -10,8 +10,6 @@ left alone and the write fails.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,19 +92,6 @@ def write_extract(
     return path
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the completely written version folders ``v<number>`` below ``folder``."""
-    fs, path = hadoop_fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name[1:]))
-    return sorted(found)
-
-
 EXTRACT_PROPERTY = "cohortkit.extract"
 
 
@@ -155,4 +140,4 @@ def write_csv(df: DataFrame, root: str, name: str) -> str:
     )
 
 
-__all__ = ["write_extract", "write_table", "write_csv", "json_lists", "complete_versions", "MANIFEST"]
+__all__ = ["write_extract", "write_table", "write_csv", "json_lists", "MANIFEST"]

@@ -12,29 +12,26 @@ folder with exactly-once results:
   the whole row is the de-duplication key kept in the state store, so a copy
   arriving any time later is still recognised, at 32 bytes of state per
   distinct row.
-* ``start_episode_stream`` keeps gap-based ventilation episodes current.
-  A stateful operator (``applyInPandasWithState``) keeps each stay's
-  time-bucket summaries as its state and, for every stay a micro-batch
-  touches, appends the stay's full episode list under a new version; the
-  current episodes are each stay's latest version.  A late row can therefore
-  start, extend or join episodes already reported, and no row is dropped for
-  being late (there is no watermark).
+* ``start_episode_stream`` keeps gap-based ventilation episodes current.  Each
+  micro-batch is reduced to first and last times per stay and time bucket, which
+  are merged into a stored table of such summaries; only the touched part of it
+  is rewritten, and episodes are derived when it is read.  A late row can
+  therefore start, extend or join episodes already reported, and no row is
+  dropped for being late (there is no watermark).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cohortkit.functions.text import VENTILATION_LABEL_PATTERN, ilike
-from cohortkit.functions.time import MICROS_PER_HOUR, epoch_micros
+from cohortkit.functions.spread import join_spread
 from cohortkit.operators.charting import VITAL_COLUMNS, vital_items
-from cohortkit.operators.ventilation import EPISODE_COLUMNS, STAY_KEY
+from cohortkit.operators.episodes import bucket_summaries, episodes_from_buckets
+from cohortkit.operators.ventilation import EPISODE_COLUMNS, STAY_KEY, ventilation_events
+from cohortkit.sources.buckets import BucketStore
 from cohortkit.sources.schemas import CHARTEVENTS
 
 ROW_COLUMNS = CHARTEVENTS.fieldNames()
@@ -53,14 +50,12 @@ def vital_signs_of_stream(events: DataFrame, icustays: DataFrame, d_items: DataF
 
     The stay and item tables are static sides of the joins: their files are
     listed when the stream starts, so stays added later are picked up on the
-    next restart.
+    next restart.  A micro-batch has no adaptive execution to split a very long
+    stay, so each stay's rows are dealt to several tasks.
     """
     stays = icustays.select("stay_id").distinct()
-    return (
-        events.join(vital_items(d_items), "itemid")
-        .join(stays, "stay_id")
-        .select(*VITAL_COLUMNS)
-    )
+    vitals = events.join(vital_items(d_items), "itemid")
+    return join_spread(vitals, stays, "stay_id", ["charttime", "itemid"]).select(*VITAL_COLUMNS)
 
 
 def start_vital_signs_stream(
@@ -140,134 +135,64 @@ def start_dedup_stream(events: DataFrame, output: str, checkpoint: str) -> Strea
     used, so the digests of all rows seen so far live on disk, not in memory.
     """
     spark = events.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    unset = spark.conf.get(setting, None) is None
     distinct = events.withColumn("_digest", row_digest()).dropDuplicates(["_digest"]).select(*ROW_COLUMNS)
-    return (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .start(output)
-    )
+    writer = distinct.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    try:
+        if unset:
+            spark.conf.set(setting, ROCKSDB_STATE_STORE)
+        return writer.start(output)  # the query keeps the settings it starts with
+    finally:
+        if unset:
+            spark.conf.unset(setting)
 
 
-EPISODE_CHANGE_SCHEMA = T.StructType(
+SUMMARY_SCHEMA = T.StructType(
     [
-        T.StructField("subject_id", T.LongType()),
-        T.StructField("hadm_id", T.LongType()),
-        T.StructField("stay_id", T.LongType()),
-        T.StructField("ventilation_start", T.TimestampNTZType()),
-        T.StructField("ventilation_end", T.TimestampNTZType()),
-        T.StructField("ventilation_hours", T.DoubleType()),
-        T.StructField("_version", T.LongType()),
+        *[T.StructField(k, T.LongType()) for k in (*STAY_KEY, "_bucket")],
+        *[T.StructField(k, T.TimestampNTZType()) for k in ("_first", "_last")],
     ]
 )
-EPISODE_STATE_SCHEMA = "buckets binary, version long"
-
-
-def _episode_state_update(gap_us: int):
-    """The per-stay state function: merge new events into the stay's buckets, emit its episodes."""
-
-    def update(key, batches, state):
-        parts = []
-        if state.exists:
-            parts.append(np.frombuffer(state.get[0], dtype=np.int64).reshape(-1, 3))
-        for pdf in batches:
-            if len(pdf):
-                g = pdf.groupby("_bucket")["_us"].agg(["min", "max"])
-                parts.append(np.column_stack([g.index.to_numpy(), g["min"].to_numpy(), g["max"].to_numpy()]))
-        if not parts:
-            return
-        merged = (
-            pd.DataFrame(np.concatenate(parts).astype(np.int64), columns=["bucket", "first", "last"])
-            .groupby("bucket", sort=True)
-            .agg(first=("first", "min"), last=("last", "max"))
-        )
-        first, last = merged["first"].to_numpy(), merged["last"].to_numpy()
-        opens = np.ones(len(first), dtype=bool)
-        opens[1:] = (first[1:] - last[:-1]) > gap_us
-        episode = np.cumsum(opens)
-        spans = pd.DataFrame({"e": episode, "first": first, "last": last}).groupby("e").agg(
-            start=("first", "min"), end=("last", "max")
-        )
-        us = (spans["end"] - spans["start"]).to_numpy()
-        hours = ((us + 18_000_000) // 36_000_000) / 100.0
-        keep = hours > 0
-        version = (state.get[1] + 1) if state.exists else 1
-        state.update((np.ascontiguousarray(merged.reset_index().to_numpy(dtype=np.int64)).tobytes(), version))
-        n = int(keep.sum())
-        yield pd.DataFrame(
-            {
-                # Nullable integers: a key part may be NULL.
-                "subject_id": pd.array([key[0]] * n, dtype="Int64"),
-                "hadm_id": pd.array([key[1]] * n, dtype="Int64"),
-                "stay_id": pd.array([key[2]] * n, dtype="Int64"),
-                "ventilation_start": spans["start"].to_numpy()[keep].astype("datetime64[us]"),
-                "ventilation_end": spans["end"].to_numpy()[keep].astype("datetime64[us]"),
-                "ventilation_hours": hours[keep],
-                "_version": np.full(n, version, dtype=np.int64),
-            }
-        )
-
-    return update
-
-
-def episode_changes(
-    events: DataFrame,
-    d_items: DataFrame,
-    gap_hours: float = 14.0,
-    label_pattern: str = VENTILATION_LABEL_PATTERN,
-) -> DataFrame:
-    """A stream of episode lists: for each stay touched by a micro-batch, all its episodes now.
-
-    Each stay's state is its list of time-bucket summaries (first and last
-    time per gap-wide bucket, at most time span / gap entries), so a late
-    event can open, extend or join episodes already reported.  Rows carry a
-    per-stay ``_version``; the current episodes of a stay are those of its
-    highest version (see ``read_episode_output``).  The events of one stay in
-    one micro-batch are handled by one task, so the micro-batch size bounds
-    that work.
-    """
-    gap_us = int(round(gap_hours * MICROS_PER_HOUR))
-    items = d_items.where(ilike("label", label_pattern)).select("itemid")
-    us = epoch_micros("charttime")
-    vent = (
-        events.join(items, "itemid")
-        .where(F.col("charttime").isNotNull())
-        .select(*STAY_KEY, us.alias("_us"))
-        .withColumn("_bucket", F.col("_us") - F.pmod(F.col("_us"), F.lit(gap_us)))
-    )
-    return vent.groupBy(*STAY_KEY).applyInPandasWithState(
-        _episode_state_update(gap_us),
-        EPISODE_CHANGE_SCHEMA,
-        EPISODE_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+
+
+def _summaries(spark: SparkSession, path: str, buckets: int = 64) -> BucketStore:
+    return BucketStore(spark, path, SUMMARY_SCHEMA, STAY_KEY, buckets)
 
 
 def start_episode_stream(
-    events: DataFrame, d_items: DataFrame, output: str, checkpoint: str, gap_hours: float = 14.0
+    events: DataFrame, d_items: DataFrame, output: str, checkpoint: str, gap_hours: float = 14.0, buckets: int = 64
 ) -> StreamingQuery:
-    """Append episode changes to the Parquet folder ``output``; state and progress in ``checkpoint``."""
-    return (
-        episode_changes(events, d_items, gap_hours)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .start(output)
-    )
+    """Merge the stream's ventilation events into the summaries at ``output``.
 
+    Progress is kept in ``checkpoint``.  Merging a micro-batch twice changes nothing, so a
+    restart may repeat the last one.  However often a stay is touched, its stored summaries
+    are bounded by its time span divided by the gap; see ``read_episode_output``.
+    """
+    store = _summaries(events.sparkSession, output, buckets)
 
-def read_episode_output(spark: SparkSession, path: str) -> DataFrame:
-    """Current episodes from an episode-change folder: each stay's highest version."""
-    changes = read_stream_output(spark, path, EPISODE_CHANGE_SCHEMA)
-    latest = changes.groupBy(*STAY_KEY).agg(F.max("_version").alias("_version")).alias("latest")
-    # Null-safe key comparison: a NULL key part still identifies its stay.
-    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"latest.{k}")) for k in (*STAY_KEY, "_version")]
-    return (
-        changes.alias("c")
-        .join(latest, same, "left_semi")
-        .select(*EPISODE_COLUMNS)
-        .orderBy(F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = ventilation_events(batch, d_items).where("charttime IS NOT NULL")
+        new = bucket_summaries(rows, STAY_KEY, "charttime", gap_hours).persist()
+        try:
+            touched = store.touched(new)
+            if touched:
+                both = store.read(touched).unionByName(new.select(*SUMMARY_SCHEMA.fieldNames()))
+                merged = both.groupBy(*STAY_KEY, "_bucket").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+                store.replace(merged, touched, batch_id + 1)
+        finally:
+            new.unpersist()
+
+    return events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
+
+
+def read_episode_output(spark: SparkSession, path: str, gap_hours: float = 14.0) -> DataFrame:
+    """Current episodes of all stays, from the summaries that ``start_episode_stream`` keeps.
+
+    ``gap_hours`` must be that of the stream.
+    """
+    names = dict(start_col="ventilation_start", end_col="ventilation_end", hours_col="ventilation_hours")
+    episodes = episodes_from_buckets(_summaries(spark, path).read(), STAY_KEY, gap_hours, **names)
+    return episodes.select(*EPISODE_COLUMNS).orderBy(
+        F.asc_nulls_last("subject_id"), F.asc_nulls_last("ventilation_start")
     )

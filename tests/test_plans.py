@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.operators import charting, diagnoses, ventilation
+from cohortkit.operators import charting, cleaning, diagnoses, quality, ventilation
 from cohortkit.plans import jobs
 from cohortkit.sources.tables import ClinicalTables
+from conftest import scale
 
 
 def plan(df) -> str:
@@ -60,3 +61,35 @@ def test_episode_windows_run_over_bucket_summaries(spark, sf001):
     # The window's input is the per-bucket aggregate, not the raw events.
     assert "Aggregate" in text[window_at:]
     assert "_bucket" in text
+
+
+@pytest.fixture
+def large_stays(spark):
+    """Joins as they are planned when the stays are too many to broadcast, but the dictionaries aren't."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "9000")
+    yield
+    spark.conf.set(limit, before)
+
+
+def stay_joins(df) -> list[str]:
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [itemid" not in text, "the chart events are shuffled by item"
+    return [line for line in text.splitlines() if "SortMergeJoin [stay_id" in line]
+
+
+def test_a_very_long_stay_is_split(spark, large_stays):
+    """Chart events meet the stays in one join, which splits a stay itself or can be split."""
+    t = ClinicalTables.from_files(spark, scale("sf0.1"))
+    clean = cleaning.clean_vital_signs(t.chartevents, t.icustays, t.d_items, t.d_item_limits, t.d_units)
+    spread = {
+        "clean": clean,
+        "checked": cleaning.checked_vital_signs(t.chartevents, t.icustays, t.d_items, t.d_item_limits, t.d_units),
+        "quarantine": quality.chartevent_dispositions(t.chartevents, t.icustays, t.d_items),
+        "hourly": jobs.vital_signs_hourly(spark, scale("sf0.1")),
+    }
+    for name, df in spread.items():
+        joins = stay_joins(df)
+        assert len(joins) == 1 and "_part" in joins[0], (name, joins)
+    assert len(stay_joins(jobs.diagnosis_cohort_vitals(spark, scale("sf0.1")))) == 1
