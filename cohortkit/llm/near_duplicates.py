@@ -231,15 +231,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``key`` and ``group_id`` per document: the smallest key among its near duplicates.
 
     A document without any is its own group.  NULL texts count as empty, and equal
-    texts are duplicates whatever their length.  Rows without a key are left out.
+    texts are duplicates whatever their length.  A document without a key belongs to its
+    group too; where no other has a key, the group has a number over 2^62 made from the text.
     """
-    rows = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")
+    words = F.coalesce(F.col(text), F.lit(""))
+    made_up = F.shiftrightunsigned(F.xxhash64(words), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(
+        F.coalesce(F.col(key).cast("long"), made_up).alias("key"), F.col(key).isNull().alias("unkeyed"), words.alias("text")
     )
-    named = rows.select("key", F.xxhash64("text").alias("h1"), F.crc32(F.encode("text", "UTF-8")).alias("h2"))
+    named = rows.select("key", "unkeyed", F.xxhash64("text").alias("h1"), F.crc32(F.encode("text", "UTF-8")).alias("h2"))
     named = saved(named, "text-digests")
     first = saved(named.groupBy("h1", "h2").agg(F.min("key").alias("node")), "distinct-texts")
-    texts = rows.withColumnRenamed("key", "node")
+    texts = rows.select(F.col("key").alias("node"), "text")
 
     sketched = saved(_sketch(texts).join(first.select("node"), "node", "left_semi").distinct(), "sketches")
     sizes = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -276,8 +279,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         left, n_leaders = saved(_still_apart(left.select("bucket", "node", "weight"), groups), "buckets"), 16 * n_leaders
 
     group_id = F.coalesce("grp", "node")
-    return (
-        named.join(first, ["h1", "h2"]).join(groups, "node", "left").select(F.col("key").alias(key), group_id.alias("group_id"))
+    return named.join(first, ["h1", "h2"]).join(groups, "node", "left").select(
+        F.when(~F.col("unkeyed"), F.col("key")).alias(key), group_id.alias("group_id")
     )
 
 

@@ -5,7 +5,9 @@ Texts that are too short or mostly repeat themselves fail fixed limits.  The
 others are compared with the bulk of their own language and source: the
 minimum-covariance-determinant estimate finds the centre and covariance of the
 most concentrated three quarters of a group, and a text whose transformed counts
-lie too far from it (Mahalanobis distance) is rejected.
+lie too far from it (Mahalanobis distance) is rejected.  Each group's estimate leans
+towards that of the whole table, the more the fewer texts the group has, so groups
+of every size are judged by one rule.
 
 Everything is Spark expressions and aggregates.  Texts are read once; the
 iterations run over a narrow table of numbers.  A group of any size is handled by
@@ -37,8 +39,10 @@ CONCENTRATION_STEPS = 3
 #: squared distance beyond which a text is rejected (normal data: one in a million).
 CHI2_MEDIAN = 3.357
 MAX_DISTANCE2 = 34.0
-#: Groups with fewer texts are estimated together, or from all texts if they are still fewer.
-MIN_GROUP = 200
+#: In a group's estimate, the whole table counts as so many texts of the group.
+TABLE_TEXTS = 200
+#: The number of the group that holds all texts.
+ALL = 0
 
 
 def _places(hashes: Column) -> Column:
@@ -125,13 +129,32 @@ def _distance2(centre: Column, factor: Column) -> Column:
     return reduce(lambda a, b: a + b, (x * x for x in z))
 
 
+def _leaning(stats: DataFrame) -> DataFrame:
+    """Numbers per group, each drawn towards that of all texts by the group's size ``n``."""
+    whole = stats.where(F.col("grp") == ALL).first()
+    if whole is None:
+        return stats
+    size = F.col("n")
+    leaning = [
+        ((size * F.col(c) + TABLE_TEXTS * whole[c]) / (size + TABLE_TEXTS)).alias(c)
+        for c in stats.columns if c not in ("grp", "n")
+    ]
+    return stats.select("grp", "n", *leaning)
+
+
+def _centre() -> Column:
+    return F.struct(*(F.col(f"m{i}").alias(name) for i, name in enumerate(FEATURES))).alias("centre")
+
+
 def _estimates(core: DataFrame) -> DataFrame:
     """Per group the mean and the Cholesky factor of the covariance of its core texts."""
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
-    out = core.groupBy("grp").agg(
-        F.struct(*(F.avg(n).alias(n) for n in FEATURES)).alias("centre"),
+    stats = core.groupBy("grp").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.avg(name).alias(f"m{i}") for i, name in enumerate(FEATURES)),
         *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs),
     )
+    out = _leaning(saved(stats, "robust-core"))
     for i, j in pairs:
         value = F.col(f"c{i}{j}")
         if i == j:
@@ -139,18 +162,21 @@ def _estimates(core: DataFrame) -> DataFrame:
         for k in range(j):
             value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         out = out.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
-    return out.select("grp", "centre", F.struct(*(f"l{i}{j}" for i, j in pairs)).alias("factor"))
+    return out.select("grp", _centre(), F.struct(*(f"l{i}{j}" for i, j in pairs)).alias("factor"))
 
 
 def _robust_fit(points: DataFrame) -> DataFrame:
-    """Size, centre, factor and distance scale per group, by concentration steps.
+    """Centre, factor and distance scale per group, by concentration steps.
 
     The first core holds the texts nearest to the medians.  Each step refits the
     core and keeps the nearest three quarters, so the determinant never grows.
     """
-    fit = points.groupBy("grp").agg(
-        F.struct(*(F.percentile_approx(n, 0.5, 1000).alias(n) for n in FEATURES)).alias("centre")
+    points = points.unionByName(points.withColumn("grp", F.lit(ALL).cast("long")))
+    medians = points.groupBy("grp").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.percentile_approx(name, 0.5, 1000).alias(f"m{i}") for i, name in enumerate(FEATURES)),
     )
+    fit = _leaning(saved(medians, "robust-medians")).select("grp", _centre())
     distance = reduce(
         lambda a, b: a + b,
         (F.pow((F.col(n) - F.col("centre")[n]) / floor, F.lit(2)) for n, floor in SPREAD_FLOOR.items()),
@@ -165,7 +191,7 @@ def _robust_fit(points: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.greatest(F.lit(1.0), F.percentile_approx(distance, 0.5, 1000) / CHI2_MEDIAN).alias("scale"),
     )
-    return saved(fit.join(scales, "grp"), "robust-fit")
+    return saved(fit.join(_leaning(saved(scales, "robust-scales")).drop("n"), "grp"), "robust-fit")
 
 
 def apply_quality_rules(
@@ -179,10 +205,8 @@ def apply_quality_rules(
 
     Its fields are the counts of `text_statistics`, ``base_failed``, ``distance2``
     (NULL for texts that failed the fixed limits) and ``kept``.  Repeated rows are
-    judged alike.  NULL languages and sources form groups of their own.  Groups under
-    `MIN_GROUP` texts are estimated together; when even these are too few, their texts
-    are compared with the bulk of the whole table.  An existing column named
-    ``quality_rules`` is replaced.
+    judged alike.  NULL languages and sources form groups of their own.  An existing
+    column named ``quality_rules`` is replaced.
     """
     carried = [c for c in (keep if keep is not None else docs.columns) if c != "quality_rules"]
     s = F.col("quality_rules")
@@ -190,23 +214,17 @@ def apply_quality_rules(
     own_group = F.xxhash64(F.to_json(F.struct(F.col(lang).alias("a"), F.col(source).alias("b"))))
     measured = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in carried)).alias("row") if carried else F.lit(None).alias("row"),
-        own_group.alias("own"),
+        own_group.alias("grp"),
         text_statistics(F.col(text)).alias("quality_rules"),
     ).withColumn("quality_rules", s.withField("base_failed", failed))
     measured = saved(measured, "text-statistics")
 
-    sizes = saved(measured.where(~s["base_failed"]).groupBy("own").count(), "group-sizes")
-    large = sizes.where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))
-    pooled = sizes.where(F.col("count") < MIN_GROUP).agg(F.sum("count")).first()[0] or 0
-    grouped = measured.join(large, "own", "left").withColumn("grp", F.coalesce("grp", F.lit(0).cast("long")))
-    points = grouped.where(~s["base_failed"]).select("grp", *(c.alias(n) for n, c in _features(s).items()))
-    if 0 < pooled < MIN_GROUP:
-        points = points.where("grp != 0").unionByName(points.withColumn("grp", F.lit(0).cast("long")))
+    points = measured.where(~s["base_failed"]).select("grp", *(c.alias(n) for n, c in _features(s).items()))
     fit = _robust_fit(points)
 
     names = [c.alias(n) for n, c in _features(s).items()]
     distance2 = F.when(~s["base_failed"], _distance2(F.col("centre"), F.col("factor")) / F.col("scale"))
-    judged = grouped.join(fit, "grp", "left").select("*", *names).withColumn("d2", distance2)
+    judged = measured.join(fit, "grp", "left").select("*", *names).withColumn("d2", distance2)
     kept = ~s["base_failed"] & F.coalesce(F.col("d2") <= MAX_DISTANCE2, F.lit(True))
     return judged.select(
         *(F.col("row")[c].alias(c) for c in carried),

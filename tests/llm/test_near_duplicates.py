@@ -98,3 +98,11 @@ def test_like_texts_share_one_of_their_rarest_shingles():
             b[changed] = rng.integers(0, 2**63, len(changed), np.uint64)
             if aligned_similarity(a, b):
                 assert np.intersect1d(rarest_shingles(a, counts), rarest_shingles(b, counts)).size
+
+
+def test_documents_without_a_key_belong_to_groups_too(make_docs):
+    rows = [(None, "some words"), (7, "some words"), (None, "alone"), (None, "alone"), (3, "other")]
+    got = [(r.doc_id, r.group_id) for r in near_duplicate_groups(make_docs(rows)).collect()]
+    alone = [g for d, g in got if d is None and g != 7]
+    assert len(got) == 5 and sorted(g for d, g in got if d is not None) == [3, 7]
+    assert len(alone) == 2 and alone[0] == alone[1] >= 2**62
