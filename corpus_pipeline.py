@@ -24,20 +24,37 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id, and those that share one, are told apart by all their columns.
+    """
+    shared = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").select("doc_id")
+    shared = saved(shared, "shared-ids")
+    keyed = docs.withColumn("__key", F.col("doc_id"))
+    if not shared.isEmpty():
+        same = docs["doc_id"].eqNullSafe(shared["doc_id"])
+        apart = docs.join(shared, same, "left_semi").withColumn("__key", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+        single = docs.join(shared, same, "left_anti").withColumn("__key", F.col("doc_id"))
+        keyed = saved(single.unionByName(apart.dropDuplicates(["__key"])), "keyed-documents")
+    first = near_duplicate_groups(keyed, "__key").where("__key = group_id").select("__key")
+    return keyed.join(first, "__key", "left_semi").select(*docs.columns)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that earlier documents have; emptied ones go.
 
     A cut can fall inside a character; what is left of such a character goes too.
+    Everything else stays, also NULL texts and replacement characters (U+FFFD) that a text
+    had before; U+FDD0, which isn't a character, stands for these meanwhile.
     """
-    cut = remove_repeated_text(docs)
-    valid = F.translate(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
-    left = cut.where("n_removed = 0 OR octet_length(kept_bytes) > 0").withColumn("text", valid)
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    cut = remove_repeated_text(docs.withColumn("__missing", F.col("text").isNull()))
+    kept = F.col("kept_bytes").cast("string")
+    had, stand_in = F.lit("\uFFFD"), F.lit("\uFDD0")
+    whole = F.translate(F.make_valid_utf8(F.replace(kept, had, stand_in)), "\uFFFD", "")
+    text = F.when(F.col("n_removed") > 0, F.replace(whole, stand_in, had)).when(~F.col("__missing"), kept)
+    left = cut.where("n_removed = 0 OR octet_length(kept_bytes) > 0").withColumn("text", text)
+    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
