@@ -11,10 +11,11 @@ which reproduces earlier extracts); see ``cohortkit.operators.episodes``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import VENTILATION_LABEL_PATTERN, ilike
+from cohortkit.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from cohortkit.operators.episodes import gap_episodes, shifted_episodes
 from cohortkit.session import run_folder
 
@@ -134,3 +135,29 @@ def ventilation_hours_by_careunit(episodes: DataFrame, icustays: DataFrame) -> D
         )
         .withColumn("mean_hours", F.col("total_hours") / F.col("n_episodes"))
     )
+
+
+def ventilator_free_days(episodes: DataFrame, patients: DataFrame, days: int = 28) -> DataFrame:
+    """Per ventilated patient, the days alive and off the ventilator after the first ventilation.
+
+    The window is ``days`` times 24 hours long.  Time covered by two episodes counts once.
+    A patient who died before the window's end has none; a death counts from midnight of
+    its date, also before the first ventilation.
+    """
+    patient = Window.partitionBy("subject_id")
+    earlier = patient.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = episodes.select(
+        "subject_id", "ventilation_start", epoch_micros("ventilation_start").alias("start"), epoch_micros("ventilation_end").alias("end")
+    ).withColumn("stop", F.min("start").over(patient) + days * MICROS_PER_DAY)
+    # What lies after every earlier episode's end and before the window's.
+    begin = F.greatest(F.col("start"), F.coalesce(F.max("end").over(earlier), F.col("start")))
+    covered = spans.withColumn("new", F.greatest(F.least("end", "stop") - begin, F.lit(0)))
+    hours = covered.groupBy("subject_id", "stop").agg(
+        F.min("ventilation_start").alias("first_ventilation"),
+        (F.sum("new") / F.lit(float(MICROS_PER_HOUR))).alias("ventilated_hours"),
+    )
+    died = F.coalesce(epoch_micros(F.col("dod").cast("timestamp_ntz")) < F.col("stop"), F.lit(False))
+    return hours.join(patients.select("subject_id", "dod"), "subject_id", "left").select(
+        "subject_id", "first_ventilation", "ventilated_hours", died.alias(f"died_{days}d"),
+        F.when(died, 0.0).otherwise(days - F.col("ventilated_hours") / 24).alias("ventilator_free_days"),
+    )

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from cohortkit.operators import (
     charting,
     cleaning,
+    comorbidity,
     demographics,
     diagnoses,
     features,
+    history,
     locations,
     matching,
     mortality,
@@ -343,6 +345,12 @@ def ventilation_hours_by_location(spark: SparkSession, folder: str) -> DataFrame
     return locations.ventilation_hours_by_location(_episodes(t, "gap", ordered=False), t.transfers)
 
 
+def ventilator_free_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days alive and off the ventilator in the 28 days after each patient's first ventilation."""
+    t = tables(spark, folder)
+    return ventilation.ventilator_free_days(_episodes(t, "gap", ordered=False), t.patients)
+
+
 def event_sessions_14h(spark: SparkSession, folder: str) -> DataFrame:
     """Gap episodes (14 hours) per user over the generic ``events`` table."""
     events = read_table(spark, f"{folder.rstrip('/')}/events.parquet", "events", EVENTS)
@@ -453,6 +461,35 @@ def sepsis_matched_controls(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sepsis_baseline_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline characteristics of the sepsis cohort beside all other ICU stays."""
+    t = tables(spark, folder)
+    ages = demographics.admission_ages(t.patients, t.admissions, ordered=False)
+    stays = (
+        t.icustays.select("subject_id", "hadm_id", "stay_id", "first_careunit", "los")
+        .join(ages.select("hadm_id", "age_admission"), "hadm_id", "left")
+        .join(t.patients.select("subject_id", "gender"), "subject_id", "left")
+        .join(t.admissions.select("hadm_id", "admission_type", "race", "hospital_expire_flag"), "hadm_id", "left")
+        .join(_sepsis(t, ordered=False).select("stay_id", F.lit(True).alias("_sepsis")), "stay_id", "left")
+    )
+    categories = ["gender", "first_careunit", "admission_type", "race", "hospital_expire_flag"]
+    return reports.baseline_table(stays, F.col("_sepsis").isNotNull(), ["age_admission", "los"], categories, "sepsis")
+
+
+def charlson_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Charlson comorbidity index of every hospital admission, plain and adjusted by age."""
+    t = tables(spark, folder)
+    ages = demographics.admission_ages(t.patients, t.admissions, ordered=False)
+    return comorbidity.charlson_index(t.admissions, t.diagnoses_icd, ages)
+
+
+def patient_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every patient as coded events in order of time, written as an extract."""
+    t = tables(spark, folder)
+    log = history.patient_event_log(t.patients, t.admissions, t.icustays, t.transfers, t.diagnoses_icd, t.chartevents)
+    return _write_and_read(spark, log, "patient_event_log")
+
+
 # -- tables ------------------------------------------------------------------
 
 

@@ -7,7 +7,7 @@ global sort is wasted work before a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COHORT_KEY = ["subject_id", "hadm_id", "stay_id"]
@@ -108,3 +108,50 @@ def cohort_vitals(stays: DataFrame, vitals: DataFrame, stay_column: str = "icust
 def cohort_first_vitals(cohort: DataFrame, first_vitals: DataFrame) -> DataFrame:
     """Baseline vital signs of a cohort: the first value of each vital-sign item in each cohort stay."""
     return first_vitals.join(cohort.select("stay_id").distinct(), "stay_id", "left_semi").select(first_vitals.columns)
+
+
+def baseline_table(stays: DataFrame, in_cohort: Column, numeric: list[str], categorical: list[str], cohort: str) -> DataFrame:
+    """Characteristics of a cohort's stays beside all other stays, with standardised differences.
+
+    Numeric ones have one row with mean and sample deviation; categorical ones have one per
+    level, with the share of stays.  Levels are upper-cased text without outer spaces, and
+    missing values are a level of their own.  ``cohort`` names the cohort's columns.
+    """
+    groups = {cohort: F.col("_in"), "other": ~F.col("_in")}
+    tagged = stays.withColumn("_in", in_cohort)
+
+    def usable(name: str) -> Column:
+        return F.when(~F.isnan(F.col(name).cast("double")), F.col(name).cast("double"))
+
+    measures = [
+        F.struct(
+            F.lit(name).alias("characteristic"), F.lit(None).cast("string").alias("level"),
+            *[
+                f(F.when(mine, usable(name))).alias(f"{group}_{kind}")
+                for group, mine in groups.items()
+                for kind, f in (("n", F.count), ("value", F.avg), ("sd", F.stddev_samp))
+            ],
+        )
+        for name in numeric
+    ]
+    numbers = tagged.agg(F.array(*measures).alias("rows")).select(F.inline("rows"))
+
+    level = [
+        F.struct(F.lit(name).alias("characteristic"), F.upper(F.trim(F.col(name).cast("string"))).alias("level"))
+        for name in categorical
+    ]
+    counts = tagged.select("_in", F.explode(F.array(*level)).alias("of")).groupBy("of.characteristic", "of.level").agg(
+        *[F.count(F.when(mine, 1)).alias(f"{group}_n") for group, mine in groups.items()]
+    )
+    every = Window.partitionBy("characteristic")
+    for group in groups:
+        total = F.sum(f"{group}_n").over(every)
+        counts = counts.withColumn(f"{group}_value", F.when(total > 0, F.col(f"{group}_n") / total))
+        share = F.col(f"{group}_value")
+        counts = counts.withColumn(f"{group}_sd", F.sqrt(share * (1 - share)))
+    spread = F.sqrt((F.pow(f"{cohort}_sd", F.lit(2)) + F.pow("other_sd", F.lit(2))) / 2)
+    columns = [f"{group}_{kind}" for group in groups for kind in ("n", "value", "sd")]
+    return numbers.unionByName(counts).select(
+        "characteristic", "level", *columns,
+        F.when(spread > 0, (F.col(f"{cohort}_value") - F.col("other_value")) / spread).alias("std_difference"),
+    )

@@ -37,6 +37,7 @@ ADMISSIONS = _struct(
     ("race", TEXT),
     ("hospital_expire_flag", SMALL_INT),
     ("dischtime", TIME),
+    ("admission_type", TEXT),
 )
 
 ICUSTAYS = _struct(
