@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import job_sql, jobs, maintenance
+from cohortkit.plans import job_sql, jobs, maintenance, releases
 from compare import duck, mismatch, spark_rows
 
 NAMES = sorted(name[: -len("_SQL")].lower() for name in dir(job_sql) if name.endswith("_SQL"))
@@ -16,7 +16,7 @@ NAMES = sorted(name[: -len("_SQL")].lower() for name in dir(job_sql) if name.end
 
 def job(name: str):
     """The job function for a query name."""
-    for module, attr in ((jobs, name), (maintenance, name + "_job"), (maintenance, name)):
+    for module, attr in ((jobs, name), (maintenance, name + "_job"), (maintenance, name), (releases, name)):
         if hasattr(module, attr):
             return getattr(module, attr)
     raise LookupError(name)
