@@ -4,7 +4,9 @@ A text is the sequence of its five-word shingles, each labelled with how often i
 occurred before.  A sketch samples the four labelled shingles with the smallest hashes and keeps
 them in text order, so it agrees when two texts share content in the same order.  Texts
 that agree in one of twenty sketches are candidates; at similarity 0.8 fewer than one
-pair in 10,000 agrees in none.
+pair in 10,000 agrees in none.  For texts of few shingles that would not hold, so these
+are also candidates if they share one of their first few shingles by hash, as all like
+texts of that length do.
 
 Equal texts are one text with several documents.  Within a bucket of texts that share a
 sketch, all are compared with one leader, the text that shares its sketches with most
@@ -16,6 +18,10 @@ leaders there, sixteen times as many each time, and a bucket is done when all th
 left in it are in one group.  So texts already linked are not compared again, every link
 between two groups is looked for, and no bucket is held in one task.  Accepted links are
 joined into groups by alternating stars.
+
+Hundreds of copies with so many edits that no two are alike share all their common
+shingles.  They are told apart without their texts: when the first shingle that two texts
+share comes late in the order from rare to common, too few are left for similarity 0.8.
 """
 
 from __future__ import annotations
@@ -38,6 +44,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 SAMPLED = 4
+#: Texts with up to so many shingles are also found by shared shingles; from 20 on, sketches suffice.
+FEW_SHINGLES = 25
 #: Shingles are counted in so many classes to tell rare ones from common ones.
 SHINGLE_CLASSES = 1 << 20
 _SEEDS = np.random.default_rng(12).integers(0, 2**63, (SKETCHES, 1), np.uint64)
@@ -91,6 +99,20 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _shared_part(n: int, least: float = SIMILARITY) -> int:
+    """How many of ``n`` shingles, first in any common order, hold one that every like text has."""
+    return n - ceil(least * n - 1e-9) + 1
+
+
+def candidate_buckets(shingles: np.ndarray) -> np.ndarray:
+    """The buckets in which a text looks for like ones."""
+    found = order_sketches(shingles) ^ np.arange(SKETCHES) * 0x5851F42D4C957F2D
+    if len(shingles) > FEW_SHINGLES:
+        return found
+    first = np.sort(labelled(shingles) * np.uint64(0x9E3779B97F4A7C15))[: _shared_part(len(shingles))]
+    return np.r_[found, first.view(np.int64)]
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles matched in order over all shingles of both texts; 0 where it is below ``least``.
 
@@ -140,31 +162,48 @@ def _sketch(texts: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for batch in batches:
-            sketches = [order_sketches(words.shingles(t)) for t in batch.column(1).to_pylist()]
-            values = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
-            nodes = np.repeat(batch.column(0).to_numpy(), SKETCHES)
-            bands = np.tile(np.arange(SKETCHES, dtype=np.int64), batch.num_rows)
-            mixed = values ^ (bands * 0x5851F42D4C957F2D)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(mixed)], names=["node", "bucket"])
+            found = [candidate_buckets(words.shingles(t)) for t in batch.column(1).to_pylist()]
+            buckets = np.concatenate(found) if found else np.zeros(0, np.int64)
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(buckets)], names=["node", "bucket"])
 
     return texts.select("node", "text").mapInArrow(sketch, "node long, bucket long")
 
 
-def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+def rarest_shingles(
+    shingles: np.ndarray, counts: np.ndarray, least: float = SIMILARITY
+) -> tuple[np.ndarray, np.ndarray]:
     """The labelled shingles of which two texts of similarity ``least`` share at least one.
 
+    With each comes how many shingles are left from there on in the order.
+
     Such texts have at least that part of their shingles in common.  So when all are
     put in one order, here from rare to common, they also meet in what comes first.
     Shingles that are alone in their class occur in no other text and are left out.
     """
     items = labelled(shingles)
     seen = counts[items & np.uint64(SHINGLE_CLASSES - 1)]
-    first = np.lexsort((items, seen))[: len(items) - ceil(least * len(items) - 1e-9) + 1]
-    return items[first][seen[first] > 1].view(np.int64)
+    first = np.lexsort((items, seen))[: _shared_part(len(items), least)]
+    shared = np.flatnonzero(seen[first] > 1)
+    return items[first][shared].view(np.int64), len(items) - shared
+
+
+def may_be_alike(size_a, left_a, size_b, left_b, least: float = SIMILARITY):
+    """Whether two texts can reach ``least`` if a shingle they share is the first shared one.
+
+    ``size`` counts a text's shingles and ``left`` those from the shared one on; no more
+    than the smaller ``left`` can be in common.  Like texts pass at their first shared
+    shingle.  Works on numbers and on columns.
+    """
+    needed = least * (size_a + size_b) - 1e-6
+    return ((1 + least) * left_a >= needed) & ((1 + least) * left_b >= needed)
 
 
 def _rare_buckets(texts: DataFrame) -> DataFrame:
-    """``bucket`` and ``node`` for the rarest shingles of each text."""
+    """``bucket``, ``node``, ``size`` and ``rest`` for the rarest shingles of each text.
+
+    ``size`` is the number of the text's shingles, ``rest`` those from this one on.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, total = WordHashes(), np.zeros(SHINGLE_CLASSES, np.int64)
@@ -183,12 +222,19 @@ def _rare_buckets(texts: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for batch in batches:
-            chosen = [rarest_shingles(words.shingles(t), shared.value) for t in batch.column(1).to_pylist()]
-            nodes = np.repeat(batch.column(0).to_numpy(), [len(c) for c in chosen])
-            values = np.concatenate(chosen) if chosen else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(nodes)], names=["bucket", "node"])
+            read = [words.shingles(t) for t in batch.column(1).to_pylist()]
+            chosen = [rarest_shingles(s, shared.value) for s in read]
+            times = [len(c) for c, _ in chosen]
+            none = np.zeros(0, np.int64)
+            columns = (
+                np.concatenate([none, *(c for c, _ in chosen)]),
+                np.repeat(batch.column(0).to_numpy(), times),
+                np.repeat(np.array([len(s) for s in read], np.int64), times),
+                np.concatenate([none, *(rest for _, rest in chosen)]),
+            )
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "node", "size", "rest"])
 
-    return texts.select("node", "text").mapInArrow(choose, "bucket long, node long")
+    return texts.select("node", "text").mapInArrow(choose, "bucket long, node long, size long, rest long")
 
 
 @F.pandas_udf(DoubleType())
@@ -221,10 +267,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _still_apart(rest: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of buckets whose texts are in several groups, with the group of each (``grp``)."""
+    """The rows of buckets whose texts are in several groups, with the group of each (``grp``).
+
+    Rows that can't be like even the shortest text of their bucket go as well.
+    """
     placed = rest.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
-    several = placed.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
-    return placed.join(several.where("low < high").select("bucket"), "bucket")
+    several = placed.groupBy("bucket").agg(
+        F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("size").alias("shortest")
+    )
+    able = may_be_alike(F.col("size"), F.col("rest"), F.col("shortest"), F.col("rest"))
+    return placed.join(several.where("low < high").select("bucket", "shortest"), "bucket").where(able).drop("shortest")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,7 +300,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sizes = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = saved(sketched.join(sizes, "bucket"), "shared-sketches")
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
-    left = saved(shared.join(weight, "node").select("bucket", "node", "weight", F.col("node").alias("grp")), "buckets")
+    # Sketches tell nothing of places in a text: with sizes of zero, every pair may be alike.
+    unplaced = F.lit(0).cast("long")
+    first_buckets = shared.join(weight, "node").select(
+        "bucket", "node", "weight", unplaced.alias("size"), unplaced.alias("rest"), F.col("node").alias("grp")
+    )
+    left = saved(first_buckets, "buckets")
     tried = docs.sparkSession.createDataFrame([], "a long, b long, similar double")
     groups = docs.sparkSession.createDataFrame([], "node long, grp long")
     narrowed, n_leaders = False, 1
@@ -259,10 +316,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
         leaders = left.withColumn("place", rank).where(F.col("place") <= n_leaders)
         leaders = leaders.select(
-            "bucket", F.col("node").alias("leader"), F.col("weight").alias("top"), F.col("grp").alias("led")
+            "bucket", F.col("node").alias("leader"), F.col("weight").alias("top"), F.col("grp").alias("led"),
+            F.col("size").alias("top_size"), F.col("rest").alias("top_rest"),
         )
         after = (F.col("weight") < F.col("top")) | ((F.col("weight") == F.col("top")) & (F.col("node") > F.col("leader")))
-        asked = left.join(leaders, "bucket").where(after & (F.col("grp") != F.col("led")))
+        able = may_be_alike(F.col("size"), F.col("rest"), F.col("top_size"), F.col("top_rest"))
+        asked = left.join(leaders, "bucket").where(after & (F.col("grp") != F.col("led")) & able)
         pairs = saved(asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "candidates")
         new = pairs.join(tried, ["a", "b"], "left_anti")
         compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
@@ -275,8 +334,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         else:
             mixed = _still_apart(left.drop("grp"), groups).select("node").distinct()
             rare = saved(_rare_buckets(texts.join(mixed, "node", "left_semi")), "rare-shingles")
-            left, narrowed = rare.join(weight, "node").select("bucket", "node", "weight"), True
-        left, n_leaders = saved(_still_apart(left.select("bucket", "node", "weight"), groups), "buckets"), 16 * n_leaders
+            left, narrowed = rare.join(weight, "node"), True
+        left = left.select("bucket", "node", "weight", "size", "rest")
+        left, n_leaders = saved(_still_apart(left, groups), "buckets"), 16 * n_leaders
 
     group_id = F.coalesce("grp", "node")
     return named.join(first, ["h1", "h2"]).join(groups, "node", "left").select(

@@ -7,8 +7,11 @@ import numpy as np
 from cohortkit.llm.near_duplicates import (
     SHINGLE_CLASSES,
     SIMILARITY,
+    WordHashes,
     aligned_similarity,
+    candidate_buckets,
     connected_groups,
+    may_be_alike,
     near_duplicate_groups,
     rarest_shingles,
 )
@@ -97,7 +100,45 @@ def test_like_texts_share_one_of_their_rarest_shingles():
             changed = rng.choice(size, int(rng.integers(0, size // 9 + 1)), replace=False)
             b[changed] = rng.integers(0, 2**63, len(changed), np.uint64)
             if aligned_similarity(a, b):
-                assert np.intersect1d(rarest_shingles(a, counts), rarest_shingles(b, counts)).size
+                (rare_a, left_a), (rare_b, left_b) = rarest_shingles(a, counts), rarest_shingles(b, counts)
+                _, at_a, at_b = np.intersect1d(rare_a, rare_b, return_indices=True)
+                assert may_be_alike(len(a), left_a[at_a], len(b), left_b[at_b]).any()
+
+
+def test_short_like_texts_always_share_a_bucket():
+    rng = np.random.default_rng(5)
+    alike = 0
+    for _ in range(3000):
+        a = rng.integers(0, 2**63, int(rng.integers(4, 24)), np.uint64)
+        b = a[int(rng.integers(0, 3)) : len(a) - int(rng.integers(0, 3))]
+        if len(b) and aligned_similarity(a, b):
+            alike += 1
+            assert np.intersect1d(candidate_buckets(a), candidate_buckets(b)).size
+    assert alike > 1000
+
+
+def test_groups_match_a_search_of_all_pairs(make_docs):
+    """Many copies of two texts with so many edits that some are alike and some are not."""
+    rng = random.Random(23)
+    words = WordHashes()
+    texts = ["five words and one more", "five words and one more here", ""]
+    for _ in range(2):
+        original = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(150)]
+        for copy in range(110):
+            edited = list(original[: rng.randint(135, 150)])
+            for place in rng.sample(range(len(edited)), rng.randint(1, 6)):
+                edited[place] = f"edit{copy}x{place}"
+            texts.append(" ".join(edited))
+    shingles = [words.shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and aligned_similarity(shingles[i], shingles[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    got = {r.doc_id: r.group_id for r in near_duplicate_groups(make_docs(list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(group))
 
 
 def test_documents_without_a_key_belong_to_groups_too(make_docs):
