@@ -308,7 +308,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     left = saved(first_buckets, "buckets")
     tried = docs.sparkSession.createDataFrame([], "a long, b long, similar double")
     groups = docs.sparkSession.createDataFrame([], "node long, grp long")
-    narrowed, n_leaders = False, 1
+    narrowed, n_leaders, n_links = False, 1, 0
     while not left.isEmpty():
         # Only texts that still have something to be compared with travel on.
         open_texts = texts.join(left.select("node").distinct(), "node", "left_semi")
@@ -328,7 +328,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
         tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
-        groups = saved(connected_groups(tried.where("similar > 0").select("a", "b")), "groups")
+        links = tried.where("similar > 0").select("a", "b")
+        before, n_links = n_links, links.count()
+        if n_links > before:
+            groups = saved(connected_groups(links), "groups")
         if narrowed:
             left = left.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         else:
