@@ -24,6 +24,7 @@ from cohortkit.operators import (
     locations,
     matching,
     mortality,
+    risk,
     stays,
     ventilation,
 )
@@ -280,6 +281,22 @@ def first_day_features(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, out, "first_day_features")
 
 
+def mortality_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of death within 30 days per ICU stay, by models that never saw the patient.
+
+    The area under the ROC curve over all stays is printed and written beside the scores,
+    as the extract ``mortality_risk_quality``.
+    """
+    root = run_folder(spark, "mortality_risk_scores")
+    scores = risk.mortality_risk_scores(first_day_features(spark, folder))
+    scores = spark.read.schema(scores.schema).parquet(write_extract(scores, root, "mortality_risk_scores"))
+    area = risk.area_under_roc(scores)
+    quality = scores.agg(F.count(F.lit(1)).alias("n_stays"), F.count_if("died_30d").alias("n_died"))
+    write_extract(quality.withColumn("area_under_roc", F.lit(area).cast("double")), root, "mortality_risk_quality")
+    print(f"mortality_risk_scores\tarea under ROC curve\t{area}")
+    return scores
+
+
 def icu_readmissions_30d(spark: SparkSession, folder: str) -> DataFrame:
     """ICU stays followed by the patient's next ICU stay within 30 days of discharge."""
     return stays.icu_readmissions(tables(spark, folder).icustays, 30)
