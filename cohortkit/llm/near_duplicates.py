@@ -275,8 +275,9 @@ def _still_apart(rest: DataFrame, groups: DataFrame) -> DataFrame:
     several = placed.groupBy("bucket").agg(
         F.min("grp").alias("low"), F.max("grp").alias("high"), F.min("size").alias("shortest")
     )
+    several = saved(several.where("low < high").select("bucket", "shortest"), "open-buckets")
     able = may_be_alike(F.col("size"), F.col("rest"), F.col("shortest"), F.col("rest"))
-    return placed.join(several.where("low < high").select("bucket", "shortest"), "bucket").where(able).drop("shortest")
+    return placed.join(several, "bucket").where(able).drop("shortest")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -296,8 +297,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     first = saved(named.groupBy("h1", "h2").agg(F.min("key").alias("node")), "distinct-texts")
     texts = rows.select(F.col("key").alias("node"), "text")
 
-    sketched = saved(_sketch(texts).join(first.select("node"), "node", "left_semi").distinct(), "sketches")
-    sizes = sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # Lists of keys and buckets are stored before they pick rows from larger tables: Spark then
+    # knows their size, and needn't move the larger table where the list is small.
+    repeated = not named.groupBy("key").count().where("count > 1").isEmpty()
+    sketched = _sketch(texts).join(first.select("node"), "node", "left_semi")
+    sketched = saved(sketched.distinct() if repeated else sketched, "sketches")
+    sizes = saved(sketched.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-buckets")
     shared = saved(sketched.join(sizes, "bucket"), "shared-sketches")
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     # Sketches tell nothing of places in a text: with sizes of zero, every pair may be alike.
@@ -311,8 +316,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     narrowed, n_leaders, n_links = False, 1, 0
     while not left.isEmpty():
         # Only texts that still have something to be compared with travel on.
-        open_texts = texts.join(left.select("node").distinct(), "node", "left_semi")
-        texts = saved(open_texts.dropDuplicates(["node"]), "open-texts")
+        open_texts = texts.join(saved(left.select("node").distinct(), "open-nodes"), "node", "left_semi")
+        texts = saved(open_texts.dropDuplicates(["node"]) if repeated else open_texts, "open-texts")
+        repeated = False
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
         leaders = left.withColumn("place", rank).where(F.col("place") <= n_leaders)
         leaders = leaders.select(
@@ -322,11 +328,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         after = (F.col("weight") < F.col("top")) | ((F.col("weight") == F.col("top")) & (F.col("node") > F.col("leader")))
         able = may_be_alike(F.col("size"), F.col("rest"), F.col("top_size"), F.col("top_rest"))
         asked = left.join(leaders, "bucket").where(after & (F.col("grp") != F.col("led")) & able)
-        pairs = saved(asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "candidates")
-        new = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-        )
+        pairs = asked.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+        new = saved(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+        led = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(new.select("b").distinct(), "b", "left_semi")
+        compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(led, "b")
         tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
         links = tried.where("similar > 0").select("a", "b")
         before, n_links = n_links, links.count()
@@ -335,7 +340,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         if narrowed:
             left = left.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         else:
-            mixed = _still_apart(left.drop("grp"), groups).select("node").distinct()
+            mixed = saved(_still_apart(left.drop("grp"), groups).select("node").distinct(), "open-nodes")
             rare = saved(_rare_buckets(texts.join(mixed, "node", "left_semi")), "rare-shingles")
             left, narrowed = rare.join(weight, "node"), True
         left = left.select("bucket", "node", "weight", "size", "rest")
