@@ -254,7 +254,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(smallest, "a").select(
             F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")
@@ -311,9 +311,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         "bucket", "node", "weight", unplaced.alias("size"), unplaced.alias("rest"), F.col("node").alias("grp")
     )
     left = saved(first_buckets, "buckets")
-    tried = docs.sparkSession.createDataFrame([], "a long, b long, similar double")
+    tried = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = docs.sparkSession.createDataFrame([], "node long, grp long")
-    narrowed, n_leaders, n_links = False, 1, 0
+    narrowed, n_leaders = False, 1
     while not left.isEmpty():
         # Only texts that still have something to be compared with travel on.
         open_texts = texts.join(saved(left.select("node").distinct(), "open-nodes"), "node", "left_semi")
@@ -332,11 +332,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         new = saved(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         led = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(new.select("b").distinct(), "b", "left_semi")
         compared = new.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(led, "b")
-        tried = saved(tried.unionByName(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar"))), "compared")
-        links = tried.where("similar > 0").select("a", "b")
-        before, n_links = n_links, links.count()
-        if n_links > before:
-            groups = saved(connected_groups(links), "groups")
+        found = saved(compared.select("a", "b", _similarity("text_a", "text_b").alias("similar")), "compared")
+        tried = tried.unionByName(found.select("a", "b"))
+        links = found.where("similar > 0").select("a", "b")
+        if not links.isEmpty():
+            # Earlier links are in the groups already: each text is linked to the smallest of its group.
+            groups = connected_groups(links.unionByName(groups.select(F.col("node").alias("a"), F.col("grp").alias("b"))))
         if narrowed:
             left = left.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
         else:
