@@ -46,28 +46,42 @@ PART_BYTES = 16_000_000
 CHUNK_BYTES = 100_000
 NO_ID = 2**63 - 1
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+#: One odd number without pattern per doubling.
+_FACTORS = np.array(
+    [0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3],
+    np.uint64,
+)
 
 MESSAGE = "round int, bucket int, part int, strings binary, owners binary"
 REPLY = "round int, bucket int, part int, found binary"
 
 
 def hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes at every position, by doubling."""
+    """A 64-bit hash of the ``length`` bytes at every position (at most 63), by doubling.
+
+    Halves are mixed before they are joined: plain sums of multiples would give equal
+    hashes to many texts that differ in a few digits only.
+    """
     n = max(0, len(data) - length + 1)
     power, step, offset = data.astype(np.uint64) + np.uint64(1), 1, 0
     out = np.zeros(n, np.uint64)
-    while True:
+    for factor in _FACTORS:
         if length & step:
-            out *= np.uint64(0xD6E8FEB86659FD93)
+            out ^= out >> np.uint64(32)
+            out *= _MIX
             out += power[offset : offset + n]
             offset += step
         step *= 2
         if step > length:
-            out ^= out >> np.uint64(32)
-            return out * np.uint64(0x9E3779B97F4A7C15)
-        longer = power[: -step // 2] * np.uint64(0xC2B2AE3D27D4EB4F + 2 * step)
+            break
+        longer = power[: -step // 2] * factor
         longer += power[step // 2 :]
+        longer ^= longer >> np.uint64(32)
+        longer *= _MIX
         power = longer
+    out ^= out >> np.uint64(32)
+    return out * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _cut_marks(data: np.ndarray) -> np.ndarray:

@@ -53,3 +53,12 @@ def test_empty_table_repeated_rows_and_missing_keys(make_docs):
     rows = [(1, "q" * 80), (1, "q" * 80), (None, "q" * 80), (None, None)]
     got = sorted((r.doc_id or 9, r.n_removed) for r in remove_repeated_text(make_docs(rows)).collect())
     assert got == [(1, 0), (1, 0), (9, 0), (9, 80)]
+
+
+def test_numbered_texts_match_a_direct_search(make_docs):
+    # Made up for this test: long rows of digits, of which only some repeat.
+    rng = random.Random(5)
+    number = lambda: f"{rng.randrange(10**6):06d}"
+    rows = [(i, "0" * 22 + number() + "0" * 22 + number()[:2]) for i in range(6000)]
+    got = {r.doc_id: (bytes(r.kept_bytes), r.n_removed, r.n_spans) for r in remove_repeated_text(make_docs(rows)).collect()}
+    assert got == direct(rows)
