@@ -51,9 +51,10 @@ def vital_signs_of_stream(events: DataFrame, icustays: DataFrame, d_items: DataF
     The stay and item tables are static sides of the joins: their files are
     listed when the stream starts, so stays added later are picked up on the
     next restart.  A micro-batch has no adaptive execution to split a very long
-    stay, so each stay's rows are dealt to several tasks.
+    stay, so each stay's rows are dealt to several tasks.  The stays are dealt likewise:
+    sent to every task, they would pass through the driver in each micro-batch.
     """
-    stays = icustays.select("stay_id").distinct()
+    stays = icustays.select("stay_id").distinct().hint("shuffle_hash")
     vitals = events.join(vital_items(d_items), "itemid")
     return join_spread(vitals, stays, "stay_id", ["charttime", "itemid"]).select(*VITAL_COLUMNS)
 
