@@ -3,12 +3,14 @@ dictionaries are broadcast, and episodes shuffle summaries rather than whole sta
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cohortkit.operators import charting, cleaning, diagnoses, quality, ventilation
 from cohortkit.plans import jobs
 from cohortkit.sources.tables import ClinicalTables
-from conftest import scale
+from cohortkit.streaming.chartevents import vital_signs_of_stream
 
 
 def plan(df) -> str:
@@ -53,6 +55,24 @@ def test_dictionaries_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in text
 
 
+def test_stays_are_not_sent_through_the_driver_in_each_micro_batch(spark, sf001):
+    t = ClinicalTables.from_files(spark, sf001)
+    text = plan(vital_signs_of_stream(t.chartevents, t.icustays, t.d_items))
+    assert text.count("BroadcastHashJoin") == 1  # the item dictionary
+    assert "ShuffledHashJoin" in text
+
+
+def test_vital_signs_are_dealt_before_repeats_are_collapsed(spark, sf001):
+    t = ClinicalTables.from_files(spark, sf001)
+    dictionaries = t.d_items, t.d_item_limits, t.d_units
+    for rows in (
+        cleaning.clean_vital_signs(t.chartevents, None, *dictionaries),
+        cleaning.checked_vital_signs(t.chartevents, t.icustays, *dictionaries),
+    ):
+        text = plan(rows)
+        assert "HashAggregate(keys=[subject_id" not in text[text.index("REPARTITION_BY_COL"):]
+
+
 def test_episode_windows_run_over_bucket_summaries(spark, sf001):
     t = ClinicalTables.from_files(spark, sf001)
     df = ventilation.ventilation_episodes(t.chartevents, t.d_items, rule="gap", ordered=False)
@@ -81,15 +101,15 @@ def stay_joins(df) -> list[str]:
 
 def test_a_very_long_stay_is_split(spark, large_stays):
     """Chart events meet the stays in one join, which splits a stay itself or can be split."""
-    t = ClinicalTables.from_files(spark, scale("sf0.1"))
+    t = ClinicalTables.from_files(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     clean = cleaning.clean_vital_signs(t.chartevents, t.icustays, t.d_items, t.d_item_limits, t.d_units)
     spread = {
         "clean": clean,
         "checked": cleaning.checked_vital_signs(t.chartevents, t.icustays, t.d_items, t.d_item_limits, t.d_units),
         "quarantine": quality.chartevent_dispositions(t.chartevents, t.icustays, t.d_items),
-        "hourly": jobs.vital_signs_hourly(spark, scale("sf0.1")),
+        "hourly": jobs.vital_signs_hourly(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")),
     }
     for name, df in spread.items():
         joins = stay_joins(df)
         assert len(joins) == 1 and "_part" in joins[0], (name, joins)
-    assert len(stay_joins(jobs.diagnosis_cohort_vitals(spark, scale("sf0.1")))) == 1
+    assert len(stay_joins(jobs.diagnosis_cohort_vitals(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")))) == 1
