@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EVENT_COLUMNS = ["subject_id", "hadm_id", "stay_id", "time", "code", "numeric_value", "text_value"]
+#: Rows that one task compares and sorts on average; a task holds about 500 bytes for each.
+ROWS_PER_TASK = 400_000
 
 
 def _events(table: DataFrame, code: str | Column, time: str | None = None, number: str | Column | None = None, text: str | None = None) -> DataFrame:
@@ -33,7 +35,10 @@ def patient_event_log(
     Diagnoses are coded at discharge and take its time.  Deaths and departures without a
     time are no events; other events without a time come first.  Equal rows appear once.
     A patient's events lie together in one partition, so one written file holds them all.
+    The rows are counted first: partitions are as many as keep each small, however long the log.
     """
+    tables = (patients, admissions, icustays, transfers, diagnoses, chartevents)
+    n_parts = 1 + sum(table.count() for table in tables) // ROWS_PER_TASK
     discharges = admissions.select("hadm_id", "dischtime")
     parts = [
         _events(patients, "GENDER", text="gender"),
@@ -50,5 +55,5 @@ def patient_event_log(
         ),
         _events(chartevents, F.concat(F.lit("CHART/"), F.col("itemid").cast("string")), "charttime", "valuenum", "value"),
     ]
-    log = reduce(DataFrame.unionByName, parts).repartition("subject_id").dropDuplicates()
+    log = reduce(DataFrame.unionByName, parts).repartition(n_parts, "subject_id").dropDuplicates()
     return log.sortWithinPartitions("subject_id", F.asc_nulls_first("time"), "code")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators import charting, demographics, diagnoses, mortality, ventilation
+from cohortkit.operators import charting, demographics, diagnoses, history, mortality, ventilation
 from cohortkit.operators.comorbidity import charlson_index
 from cohortkit.operators.history import patient_event_log
 from cohortkit.plans import reports
@@ -85,6 +85,15 @@ def test_event_log_keeps_each_patient_together_in_order(spark, t):
     assert {r.code for r in first if r.code.startswith("DIAG")} == {"DIAGNOSIS/10/C1", "DIAGNOSIS/10/R1", "DIAGNOSIS/10/L1"}
 
 
+def test_event_log_gets_more_partitions_as_it_grows(spark, t, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 100)
+    people = spark.range(2000).selectExpr("id AS subject_id", "'F' AS gender", "50 AS anchor_age", "2150 AS anchor_year", "CAST(NULL AS DATE) AS dod")
+    moves = spark.createDataFrame([], FURTHER_SCHEMAS["transfers"])
+    log = patient_event_log(people, t.admissions, t.icustays, moves, t.diagnoses_icd, t.chartevents)
+    sizes = [r["count"] for r in log.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 4000 and max(sizes) < 500
+
+
 # -- reports over the made-up extract in golden.py ------------------------------
 
 
