@@ -45,6 +45,7 @@ CUT_BELOW = 2048
 PART_BYTES = 16_000_000
 CHUNK_BYTES = 100_000
 NO_ID = 2**63 - 1
+_NO_OWNERS = np.zeros(0, np.int64)
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: One odd number without pattern per doubling.
@@ -111,11 +112,14 @@ class Chunk:
         sizes = np.array([len(t) for t in texts], np.int64)
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
-        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
         self.whole = np.ones(len(self.data), bool)  # windows inside one document
         for start, end in zip(self.starts.tolist(), self.ends.tolist()):
             self.whole[max(start, end - WINDOW + 1) : end] = False
 
+    def doc(self, at: np.ndarray) -> np.ndarray:
+        """The number of the document that each position lies in."""
+        return np.searchsorted(self.ends, at, side="right")
+
     @cached_property
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, next cut and end of each run; all windows from start to next cut lie inside."""
@@ -124,7 +128,7 @@ class Chunk:
         marks[self.starts] = marks[self.ends] = True
         cuts = np.flatnonzero(marks)
         first, after = cuts[:-1], cuts[1:]
-        limit = self.ends[self.doc[first]] if len(first) else first
+        limit = self.ends[self.doc(first)] if len(first) else first
         end = np.minimum(cuts[np.searchsorted(cuts, np.minimum(after + WINDOW - 1, limit))], limit)
         keep = end - first >= WINDOW
         return first[keep], after[keep], end[keep]
@@ -148,7 +152,7 @@ class Chunk:
         near = _spans(self.whole & ~self.settled, PERIOD)
         sizes = (self.ends - self.starts).tolist()
         pattern = np.resize(_IN_COVER, max(sizes, default=0))
-        return np.flatnonzero(near & np.concatenate([pattern[:n] for n in sizes]))
+        return np.flatnonzero(near & np.concatenate([pattern[:n] for n in sizes])).astype(np.int32)
 
     def suffixes(self, shared: np.ndarray) -> np.ndarray:
         """The open windows that have a shared sample."""
@@ -201,29 +205,27 @@ class Part:
             yield first, chunk, at, key & ~np.uint64(0xFFFFFF) if step == 1 else key
 
     def strings(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and owner of all strings of a step."""
-        keys, owners, self.places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+        """Hash and document, by its place in the order, of all strings of a step."""
+        keys, owners, self.places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], []
         for first, chunk, at, key in self.walk(step):
             self.places.append(at)
             keys.append(key)
-            owners.append(self.ids[first + chunk.doc[at]])
+            owners.append((first + chunk.doc(at)).astype(np.int32))
         return np.concatenate(keys), np.concatenate(owners)
 
     def settle(self, step: int) -> np.ndarray:
         """Turn the buckets' answers to a step's distinct strings into ``found``."""
         keys, owners = self.strings(step)
-        if len(keys):
-            order, starts, copies, least, most = _distinct(keys, owners)
-            elsewhere = np.concatenate(self.replies[step])
-            hit = np.empty(len(keys), bool)
-            hit[order] = np.repeat(elsewhere | (most > least) if step == 1 else elsewhere, copies)
-            if step != 1:
-                smallest = np.empty(len(keys), np.int64)
-                smallest[order] = np.repeat(least, copies)
-                hit |= owners > smallest
-            self.found[step] = hit
-        else:
-            self.found[step] = np.zeros(0, bool)
+        elsewhere = np.concatenate([np.zeros(0, bool), *self.replies.pop(step, [])])
+        hit, seen = np.empty(len(keys), bool), 0
+        for order, starts, copies, least, most in _distinct(keys, owners):
+            found = elsewhere[seen : seen + len(starts)]
+            seen += len(starts)
+            if step == 1:
+                hit[order] = np.repeat(found | (self.ids[most] > self.ids[least]), copies)
+            else:
+                hit[order] = np.repeat(found, copies) | (self.ids[owners[order]] > np.repeat(self.ids[least], copies))
+        self.found[step] = hit
         return self.found[step]
 
     def removed(self) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -238,13 +240,19 @@ class Part:
                 yield chunk.raw[a:b], gone[a:b]
 
 
-def _distinct(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorting order of the keys; per distinct key its start, copies, smallest and largest owner."""
-    order = np.argsort(keys)
-    ranked, owners = keys[order], owners[order]
-    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    copies = np.diff(np.r_[starts, len(keys)])
-    return order, starts, copies, np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
+def _distinct(keys: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sorting order of the keys; per distinct key its start, copies, smallest and largest owner.
+
+    Comes in sixteen ranges of keys, one after the other, so that sorting takes little memory.
+    """
+    for low in range(0, 1 << 64, 1 << 60):
+        order = np.flatnonzero((keys >= np.uint64(low)) & (keys <= np.uint64(low + (1 << 60) - 1)))
+        if len(order):
+            order = order[np.argsort(keys[order])]
+            ranked, owned = keys[order], owners[order]
+            starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+            copies = np.diff(np.r_[starts, len(ranked)])
+            yield order, starts, copies, np.minimum.reduceat(owned, starts), np.maximum.reduceat(owned, starts)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -257,6 +265,8 @@ def _numbers(planes: bytes) -> np.ndarray:
 
 
 def _record(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    """The rows as a table; memory that Arrow has freed goes back, since Python workers live on."""
+    pa.default_memory_pool().release_unused()
     columns = list(zip(*rows)) or [[]] * len(schema)
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -285,8 +295,13 @@ def _ask(step: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             rows.append((step - 1, -1 - number, number, part.settle(step - 1).tobytes(), b""))
         keys, owners = part.strings(step)
         if len(keys):
-            order, starts, _, least, _ = _distinct(keys, owners)
-            distinct = keys[order[starts]]
+            found = [
+                (keys[order[starts]], part.ids[least] if step != 1 else _NO_OWNERS)
+                for order, starts, _, least, _ in _distinct(keys, owners)
+            ]
+            del keys, owners
+            distinct, least = (np.concatenate(c) for c in zip(*found))
+            del found
             limits = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
             edges = [0, *np.searchsorted(distinct, limits).tolist(), len(distinct)]
             for b, (lo, hi) in enumerate(zip(edges, edges[1:])):
@@ -304,21 +319,29 @@ def _answer(messages: pa.Table) -> pa.Table:
     rows = messages.to_pylist()
     if rows[0]["bucket"] < 0:
         return _record([(r["round"], r["bucket"], r["part"], r["strings"]) for r in rows], _REPLY)
-    strings = [np.cumsum(_numbers(r["strings"]), dtype=np.uint64) for r in rows]
-    sizes = [len(s) for s in strings]
-    strings = np.concatenate(strings)
-    order = np.argsort(strings)
-    ranked = strings[order]
-    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    copies = np.diff(np.r_[first, len(ranked)])
-    found = np.empty(len(strings), bool)
-    if rows[0]["round"] == 1:
-        found[order] = np.repeat(copies > 1, copies)
-    else:
-        owners = np.concatenate([_numbers(r["owners"]).view(np.int64) for r in rows])[order]
-        found[order] = owners > np.repeat(np.minimum.reduceat(owners, first), copies)
-    parts = np.split(found, np.cumsum(sizes)[:-1])
-    return _record([(r["round"], r["bucket"], r["part"], f.tobytes()) for r, f in zip(rows, parts)], _REPLY)
+    strings = [np.cumsum(_numbers(r.pop("strings")), dtype=np.uint64) for r in rows]
+    owners = [_numbers(r.pop("owners")).view(np.int64) for r in rows]
+    found = [np.empty(len(s), bool) for s in strings]
+    # Each part's strings are in order, so equal ones also meet when a range is taken at a time.
+    longest = max(strings, key=len)
+    cuts = longest[:: len(longest) // 16 + 1][1:]
+    edges = [[0, *np.searchsorted(s, cuts).tolist(), len(s)] for s in strings]
+    for k in range(len(cuts) + 1):
+        ranges = [slice(e[k], e[k + 1]) for e in edges]
+        keys = np.concatenate([s[r] for s, r in zip(strings, ranges)])
+        order = np.argsort(keys)
+        ranked = keys[order]
+        first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        copies = np.diff(np.r_[first, len(ranked)])
+        hit = np.empty(len(keys), bool)
+        if rows[0]["round"] == 1:
+            hit[order] = np.repeat(copies > 1, copies)
+        else:
+            owned = np.concatenate([o[r] for o, r in zip(owners, ranges)])[order]
+            hit[order] = owned > np.repeat(np.minimum.reduceat(owned, first), copies)
+        for f, r, h in zip(found, ranges, np.split(hit, np.cumsum([r.stop - r.start for r in ranges])[:-1])):
+            f[r] = h
+    return _record([(r["round"], r["bucket"], r["part"], f.tobytes()) for r, f in zip(rows, found)], _REPLY)
 
 
 def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -147,3 +147,10 @@ def test_documents_without_a_key_belong_to_groups_too(make_docs):
     alone = [g for d, g in got if d is None and g != 7]
     assert len(got) == 5 and sorted(g for d, g in got if d is not None) == [3, 7]
     assert len(alone) == 2 and alone[0] == alone[1] >= 2**62
+
+
+def test_word_hashes_stay_few():
+    words = WordHashes()
+    first = words["word"]
+    most = max(len(words) for i in range(300_000) if words[str(i)] >= 0)
+    assert most <= 100_000 and words["word"] == first

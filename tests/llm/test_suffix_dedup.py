@@ -1,8 +1,12 @@
 """Removed bytes against a direct search in all smaller documents."""
 
 import random
+import tracemalloc
 
-from cohortkit.llm.suffix_dedup import COVER, PERIOD, remove_repeated_text
+import numpy as np
+import pyarrow as pa
+
+from cohortkit.llm.suffix_dedup import _REPLY, COVER, PERIOD, _answer, _ask, _record, remove_repeated_text
 
 
 def direct(rows):
@@ -62,3 +66,17 @@ def test_numbered_texts_match_a_direct_search(make_docs):
     rows = [(i, "0" * 22 + number() + "0" * 22 + number()[:2]) for i in range(6000)]
     got = {r.doc_id: (bytes(r.kept_bytes), r.n_removed, r.n_spans) for r in remove_repeated_text(make_docs(rows)).collect()}
     assert got == direct(rows)
+
+
+def test_looking_up_samples_takes_little_memory():
+    # Made up for this test: random letters, so that no sample is settled before.
+    size, n = 20_000, 200
+    letters = np.random.default_rng(3).integers(97, 123, (n, size), np.uint8)
+    texts = pa.table({"part": pa.array([0] * n, pa.int32()), "id": range(n), "bytes": [row.tobytes() for row in letters]})
+    replies = _answer(_ask(0, 1)(texts, _record([], _REPLY)))
+    tracemalloc.start()
+    asked = _ask(1, 1)(texts, replies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert asked["bucket"].to_pylist() == [-1, 0]
+    assert peak < 15 * n * size
